@@ -1,60 +1,167 @@
 """DuckDB SQL that states what some queries return, for testing the jobs.
 
-Each statement runs over views named after the input tables
-(``member_feed``, ``visit_feed``, ``txn_feed``, ``feed_files``). The cast
-rules are written out as SQL macros in ``ORACLE_MACROS``.
+Each statement is self-contained and runs over views named after the input
+tables (``member_feed``, ``visit_feed``, ``txn_feed``, ``feed_files``). The
+cast and title-case rules are spelled out as SQL expressions by the helpers
+below, so the statements read like the rules they check.
 """
 
 from __future__ import annotations
 
-# Macros mirroring the cast and title-case rules of carepulse.functions.casts.
-ORACLE_MACROS = r"""
-CREATE OR REPLACE MACRO id_cast(s) AS
-  CASE WHEN regexp_full_match(s, '\s*[+-]?[0-9]+(\.[0-9]+)?\s*')
-       THEN TRY_CAST(regexp_extract(s, '^\s*([+-]?[0-9]+)', 1) AS BIGINT) END;
-CREATE OR REPLACE MACRO amount_cast(s) AS
-  CASE WHEN regexp_full_match(s, '\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\s*')
-       THEN TRY_CAST(trim(s) AS DOUBLE) END;
-CREATE OR REPLACE MACRO date_cast(s) AS
-  CASE WHEN regexp_full_match(s, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(s AS DATE) END;
-CREATE OR REPLACE MACRO flag(s) AS CASE WHEN s IN ('1', 'true', 'True') THEN 1 ELSE 0 END;
-CREATE OR REPLACE MACRO title_case(s) AS
-  CASE WHEN s IS NOT NULL THEN array_to_string(list_transform(string_split(lower(s), ' '),
-       w -> upper(w[1:1]) || w[2:]), ' ') END;
+from carepulse.config import DEFAULT_RUN_TS
+
+RUN_TS = f"TIMESTAMP '{DEFAULT_RUN_TS}'"
+
+
+def id_cast(e: str) -> str:
+    return (f"(CASE WHEN regexp_full_match({e}, '\\s*[+-]?[0-9]+(\\.[0-9]+)?\\s*') "
+            f"THEN TRY_CAST(regexp_extract({e}, '^\\s*([+-]?[0-9]+)', 1) AS BIGINT) END)")
+
+
+def amount_cast(e: str) -> str:
+    return (f"(CASE WHEN regexp_full_match({e}, '\\s*([+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\\s*') "
+            f"THEN TRY_CAST(trim({e}) AS DOUBLE) END)")
+
+
+def date_cast(e: str) -> str:
+    return f"(CASE WHEN regexp_full_match({e}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({e} AS DATE) END)"
+
+
+def flag(e: str) -> str:
+    return f"(CASE WHEN {e} IN ('1', 'true', 'True') THEN 1 ELSE 0 END)"
+
+
+def title_case(e: str) -> str:
+    return (f"(CASE WHEN {e} IS NOT NULL THEN array_to_string(list_transform(string_split(lower({e}), ' '), "
+            f"lambda w: upper(w[1:1]) || w[2:]), ' ') END)")
+
+
+def gender(e: str) -> str:
+    t = title_case(f"coalesce({e}, 'U')")
+    return (f"(CASE {t} WHEN 'M' THEN 'M' WHEN 'Male' THEN 'M' WHEN 'F' THEN 'F' WHEN 'Female' THEN 'F' "
+            f"WHEN 'O' THEN 'O' WHEN 'Other' THEN 'O' ELSE {t} END)")
+
+
+def end_of_day(e: str) -> str:
+    return f"(CAST(CAST({e} AS DATE) AS TIMESTAMP) + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND)"
+
+
+def _member_rows(run_ts: str) -> str:
+    return f"""
+    SELECT {id_cast('m.member_id')} AS member_id, trim(m.name, ' ') AS name, m.age AS age,
+           {gender('m.gender')} AS gender, {title_case('m.city')} AS city,
+           {date_cast('m.join_date')} AS join_date, coalesce(m.member_status, 'Active') AS member_status,
+           coalesce(m.income_bracket, 'Unknown') AS income_bracket, {run_ts} AS load_time,
+           CAST(year({date_cast('m.join_date')}) AS INTEGER) AS join_year, f.landed_at, m.file_id
+    FROM member_feed m JOIN feed_files f ON f.file_id = m.file_id AND f.feed = 'members'"""
+
+
+def _txn_rows(run_ts: str) -> str:
+    amt = amount_cast("t.amount")
+    return f"""
+    SELECT * FROM (
+      SELECT {id_cast('t.txn_id')} AS txn_id, {id_cast('t.member_id')} AS member_id,
+             {date_cast('t.txn_date')} AS txn_date, {title_case('t.category')} AS category, {amt} AS amount,
+             {title_case('t.payment_method')} AS payment_method, {title_case('t.merchant')} AS merchant,
+             {flag('t.is_international')} AS is_international,
+             CASE WHEN {amt} >= 5000 OR isnan({amt}) THEN 1 ELSE 0 END AS is_large_txn,
+             {run_ts} AS source_load_time,
+             CAST(year({date_cast('t.txn_date')}) AS INTEGER) AS year,
+             CAST(month({date_cast('t.txn_date')}) AS INTEGER) AS month,
+             CASE WHEN lower(t.merchant) IN ('fraud', 'suspect', 'unknown') THEN 1 ELSE 0 END AS merchant_flag,
+             {run_ts} AS modified_time, f.landed_at, t.file_id
+      FROM txn_feed t JOIN feed_files f ON f.file_id = t.file_id AND f.feed = 'transactions')
+    WHERE member_id IS NOT NULL AND txn_date IS NOT NULL"""
+
+
+def _visit_rows(run_ts: str, source: str = "visit_feed v LEFT JOIN feed_files f ON f.file_id = v.file_id") -> str:
+    b, p = amount_cast("v.billed_amt"), amount_cast("v.paid_amt")
+    return f"""
+    SELECT * FROM (
+      SELECT {id_cast('v.visit_id')} AS visit_id, {id_cast('v.member_id')} AS member_id,
+             {date_cast('v.date')} AS visit_date, {title_case('v.diagnosis')} AS diagnosis,
+             {b} AS billed_amt, {p} AS paid_amt, {title_case('v.provider')} AS provider,
+             {flag('v.is_emergency')} AS is_emergency, {title_case('v.claim_status')} AS claim_status,
+             {b} - {p} AS bill_gap, CASE WHEN {b} >= 20000 OR isnan({b}) THEN 1 ELSE 0 END AS is_high_cost,
+             {run_ts} AS source_load_time,
+             CAST(year({date_cast('v.date')}) AS INTEGER) AS year,
+             CAST(month({date_cast('v.date')}) AS INTEGER) AS month,
+             {run_ts} AS modified_time, f.landed_at, v.file_id
+      FROM {source})
+    WHERE member_id IS NOT NULL AND visit_date IS NOT NULL"""
+
+
+def _latest(rows: str, key: str, cols: list[str]) -> str:
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in cols)
+    return (f"SELECT {', '.join(cols)} FROM ({rows}) WHERE {key} IS NOT NULL "
+            f"QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY landed_at DESC, file_id DESC, {order}) = 1")
+
+
+DIM_MEMBER_COLS = ["member_id", "name", "age", "gender", "city", "join_date", "member_status",
+                   "income_bracket", "source_load_time", "join_year", "modified_time"]
+DIM_TXN_COLS = ["txn_id", "member_id", "txn_date", "category", "amount", "payment_method", "merchant",
+                "is_international", "is_large_txn", "source_load_time", "year", "month", "merchant_flag",
+                "modified_time"]
+
+DIM_MEMBERS_SQL = _latest(
+    f"SELECT *, load_time AS source_load_time, load_time AS modified_time FROM ({_member_rows(end_of_day('f.landed_at'))})",
+    "member_id", DIM_MEMBER_COLS)
+DIM_TRANSACTIONS_SQL = _latest(_txn_rows(end_of_day("f.landed_at")), "txn_id", DIM_TXN_COLS)
+
+RISK_SCORE_SQL = f"""
+WITH dm AS ({DIM_MEMBERS_SQL}),
+dt AS ({DIM_TRANSACTIONS_SQL}),
+dv AS ({_visit_rows(RUN_TS)}),
+vr AS (SELECT member_id, count(*) AS total_visits, sum(billed_amt) AS total_billed, sum(paid_amt) AS total_paid,
+              sum(is_emergency) AS emergency_visits, sum(is_high_cost) AS high_cost_visits
+       FROM dv GROUP BY member_id),
+tr AS (SELECT member_id, count(*) AS total_transactions, sum(amount) AS total_amount,
+              sum(is_large_txn) AS large_txn_count, sum(is_international) AS international_txn_count,
+              sum(merchant_flag) AS suspicious_merchant_txn_count
+       FROM dt GROUP BY member_id),
+s AS (
+  SELECT dm.member_id, dm.name, dm.age, dm.gender, dm.city, dm.income_bracket, dm.join_year,
+         CAST(coalesce(vr.total_visits, 0) AS BIGINT) AS total_visits,
+         coalesce(vr.total_billed, 0.0) AS total_billed, coalesce(vr.total_paid, 0.0) AS total_paid,
+         CAST(coalesce(vr.emergency_visits, 0) AS BIGINT) AS emergency_visits,
+         CAST(coalesce(vr.high_cost_visits, 0) AS BIGINT) AS high_cost_visits,
+         CAST(coalesce(tr.total_transactions, 0) AS BIGINT) AS total_transactions,
+         coalesce(tr.total_amount, 0.0) AS total_amount,
+         CAST(coalesce(tr.large_txn_count, 0) AS BIGINT) AS large_txn_count,
+         CAST(coalesce(tr.international_txn_count, 0) AS BIGINT) AS international_txn_count,
+         CAST(coalesce(tr.suspicious_merchant_txn_count, 0) AS BIGINT) AS suspicious_merchant_txn_count
+  FROM dm LEFT JOIN vr USING (member_id) LEFT JOIN tr USING (member_id))
+SELECT *, CAST(5 * high_cost_visits + 4 * emergency_visits + 3 * large_txn_count
+               + 3 * suspicious_merchant_txn_count + 2 * international_txn_count AS BIGINT) AS risk_score,
+       {RUN_TS} AS load_time
+FROM s
 """
 
-CLEAN_TRANSACTIONS_SQL = """
-SELECT * FROM (
-  SELECT id_cast(txn_id) AS txn_id, id_cast(member_id) AS member_id, date_cast(txn_date) AS txn_date,
-         title_case(category) AS category, amount_cast(amount) AS amount,
-         title_case(payment_method) AS payment_method, title_case(merchant) AS merchant,
-         flag(is_international) AS is_international,
-         CASE WHEN amount_cast(amount) >= 5000 OR isnan(amount_cast(amount)) THEN 1 ELSE 0 END AS is_large_txn,
-         CASE WHEN regexp_matches(lower(merchant), 'fraud|suspect|unknown') THEN 1 ELSE 0 END AS merchant_flag,
-         CAST(year(date_cast(txn_date)) AS INTEGER) AS year, CAST(month(date_cast(txn_date)) AS INTEGER) AS month
-  FROM txn_feed)
-WHERE member_id IS NOT NULL AND txn_date IS NOT NULL
+CLEAN_MEMBERS_SQL = f"""
+SELECT member_id, name, age, gender, city, join_date, member_status, income_bracket, load_time, join_year
+FROM ({_member_rows(RUN_TS).replace("JOIN feed_files f ON f.file_id = m.file_id AND f.feed = 'members'",
+                                    "LEFT JOIN feed_files f ON f.file_id = m.file_id")})
+QUALIFY row_number() OVER (PARTITION BY member_id ORDER BY landed_at DESC NULLS LAST, file_id DESC,
+  name DESC NULLS LAST, age DESC NULLS LAST, gender DESC NULLS LAST, city DESC NULLS LAST,
+  join_date DESC NULLS LAST, member_status DESC NULLS LAST, income_bracket DESC NULLS LAST) = 1
 """
 
-MERCHANT_FLAG_DISAGREEMENT_SQL = """
-SELECT txn_id, member_id, merchant,
-       CASE WHEN regexp_matches(lower(merchant), 'fraud|suspect|unknown') THEN 1 ELSE 0 END AS substring_flag,
-       CASE WHEN lower(merchant) IN ('fraud', 'suspect', 'unknown') THEN 1 ELSE 0 END AS exact_flag
-FROM (""" + CLEAN_TRANSACTIONS_SQL + """)
-WHERE (CASE WHEN regexp_matches(lower(merchant), 'fraud|suspect|unknown') THEN 1 ELSE 0 END)
-   <> (CASE WHEN lower(merchant) IN ('fraud', 'suspect', 'unknown') THEN 1 ELSE 0 END)
+MONTHLY_MEMBER_SPEND_SQL = f"""
+SELECT member_id, year, month, count(*) AS txn_count, sum(amount) AS spend,
+       CAST(sum(is_large_txn) AS BIGINT) AS large_count, CAST(sum(is_international) AS BIGINT) AS international_count
+FROM ({DIM_TRANSACTIONS_SQL}) GROUP BY member_id, year, month
 """
 
-FEED_ROW_COUNT_AUDIT_SQL = """
+FEED_ROW_COUNT_AUDIT_SQL = f"""
 WITH rows AS (
   SELECT 'members' AS feed, file_id, count(*) AS raw_rows, count(*) AS kept_rows FROM member_feed GROUP BY file_id
   UNION ALL
   SELECT 'visits', file_id, count(*),
-         count(*) FILTER (WHERE id_cast(member_id) IS NOT NULL AND date_cast(date) IS NOT NULL)
+         count(*) FILTER (WHERE {id_cast('member_id')} IS NOT NULL AND {date_cast('date')} IS NOT NULL)
   FROM visit_feed GROUP BY file_id
   UNION ALL
   SELECT 'transactions', file_id, count(*),
-         count(*) FILTER (WHERE id_cast(member_id) IS NOT NULL AND date_cast(txn_date) IS NOT NULL)
+         count(*) FILTER (WHERE {id_cast('member_id')} IS NOT NULL AND {date_cast('txn_date')} IS NOT NULL)
   FROM txn_feed GROUP BY file_id)
 SELECT f.file_id, f.feed, CAST(coalesce(r.raw_rows, 0) AS BIGINT) AS raw_rows,
        CAST(coalesce(r.kept_rows, 0) AS BIGINT) AS kept_rows,
@@ -62,10 +169,22 @@ SELECT f.file_id, f.feed, CAST(coalesce(r.raw_rows, 0) AS BIGINT) AS raw_rows,
 FROM feed_files f LEFT JOIN rows r ON r.file_id = f.file_id AND r.feed = f.feed
 """
 
-MONTHLY_MEMBER_SPEND_SQL = None  # needs the run-by-run dimension; tested against a brute force instead
+MERCHANT_FLAG_DISAGREEMENT_SQL = f"""
+SELECT txn_id, member_id, merchant, substring_flag, exact_flag FROM (
+  SELECT txn_id, member_id, merchant,
+         CASE WHEN regexp_matches(lower(merchant), 'fraud|suspect|unknown') THEN 1 ELSE 0 END AS substring_flag,
+         merchant_flag AS exact_flag
+  FROM ({_txn_rows(RUN_TS).replace("JOIN feed_files f ON f.file_id = t.file_id AND f.feed = 'transactions'",
+                                   "LEFT JOIN feed_files f ON f.file_id = t.file_id")}))
+WHERE substring_flag <> exact_flag
+"""
 
 ORACLE_SQL = {
-    "clean_transactions_feed": CLEAN_TRANSACTIONS_SQL,
-    "merchant_flag_disagreement": MERCHANT_FLAG_DISAGREEMENT_SQL,
+    "clean_members_feed": CLEAN_MEMBERS_SQL,
+    "dim_members_merge": DIM_MEMBERS_SQL,
+    "dim_transactions_merge": DIM_TRANSACTIONS_SQL,
+    "risk_score_mart": RISK_SCORE_SQL,
+    "monthly_member_spend": MONTHLY_MEMBER_SPEND_SQL,
     "feed_row_count_audit": FEED_ROW_COUNT_AUDIT_SQL,
+    "merchant_flag_disagreement": MERCHANT_FLAG_DISAGREEMENT_SQL,
 }

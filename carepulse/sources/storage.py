@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 VERSION_RE = re.compile(r"^v(\d{6})$")
 SUCCESS = "_SUCCESS"
-WORK_DIR_CONF = "carepulse.work.dir"
+WORK_DIR_CONF = "spark.carepulse.work.dir"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -47,7 +47,7 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 def work_root(spark: SparkSession) -> str:
     """The shared folder jobs write to.
 
-    Taken from ``carepulse.work.dir`` when set, else from the cluster's
+    Taken from ``spark.carepulse.work.dir`` when set, else from the cluster's
     ``spark.checkpoint.dir``; a job never falls back to a machine-local folder.
     """
     root = spark.conf.get(WORK_DIR_CONF, None)
@@ -58,7 +58,7 @@ def work_root(spark: SparkSession) -> str:
         root = jdir if jdir else None
     if not root:
         raise RuntimeError(
-            "No shared work folder: set spark.checkpoint.dir (or carepulse.work.dir) on the session"
+            "No shared work folder: set spark.checkpoint.dir (or spark.carepulse.work.dir) on the session"
         )
     return str(root).rstrip("/")
 
