@@ -72,9 +72,26 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an under-split scan over the cluster's cores.
+
+    A feed stored as a few large row groups scans in a few tasks, and the
+    per-row cleaning that follows would run on those few cores. When the
+    scan has fewer partitions than the cluster's parallelism, the rows are
+    hash-partitioned on a hash of the whole row, which spreads them evenly,
+    is deterministic on retry and needs no sort; a scan of a big dataset
+    already has more splits than cores and is left alone.
+    """
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+    return df
+
+
 def read_feed_table(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """Read a stored raw feed (Parquet rows with file_id) bound by position."""
-    return bind_by_position(spark.read.parquet(path), schemas.raw_schema(feed))
+    return spread(bind_by_position(spark.read.parquet(path), schemas.raw_schema(feed)))
 
 
 def with_landing(rows: DataFrame, manifest: DataFrame, how: str = "left") -> DataFrame:
