@@ -9,17 +9,15 @@ fitted on all labels. Training and scoring run on Spark ML.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.functions import casts as C
 
-NUMERIC_FEATURES = (
-    "f_log_amount", "f_amount_missing", "f_negative", "is_international", "is_large_txn",
-    "merchant_flag", "f_watch_substring", "f_log_member_txns", "f_member_intl_share",
-    "f_member_watch_share", "f_member_large_share", "f_amount_vs_member", "f_dow",
-)
-CATEGORICAL = ("category", "payment_method")
+# The model's inputs: the watch-word merchant, international and large-amount
+# signals. With about one labelled transaction in a hundred, a model with few
+# parameters ranks held-out transactions better than a wide one.
+NUMERIC_FEATURES = ("f_watch_substring", "is_international", "is_large_txn")
 
 
 def case_labels(cases: DataFrame) -> DataFrame:
@@ -44,6 +42,8 @@ def transaction_features(txns: DataFrame) -> DataFrame:
         F.col("is_large_txn").cast("double").alias("is_large_txn"),
         F.col("merchant_flag").cast("double").alias("merchant_flag"),
         C.keyword_flag_contains("merchant").cast("double").alias("f_watch_substring"),
+        *[C.keyword_flag_contains("merchant", [w]).cast("double").alias(f"f_word_{w}")
+          for w in ("fraud", "suspect", "unknown")],
         F.coalesce(F.dayofweek("txn_date").cast("double"), F.lit(0.0)).alias("f_dow"),
         F.coalesce(F.abs(amt), F.lit(0.0)).alias("_amt"),
     )
@@ -61,7 +61,8 @@ def transaction_features(txns: DataFrame) -> DataFrame:
     return j.select(
         "txn_id", "category", "payment_method",
         *[c for c in ("f_log_amount", "f_amount_missing", "f_negative", "is_international",
-                      "is_large_txn", "merchant_flag", "f_watch_substring")],
+                      "is_large_txn", "merchant_flag", "f_watch_substring", "f_word_fraud",
+                      "f_word_suspect", "f_word_unknown")],
         F.log1p(others).alias("f_log_member_txns"),
         loo("_intl", "is_international").alias("f_member_intl_share"),
         loo("_watch", "f_watch_substring").alias("f_member_watch_share"),
@@ -72,19 +73,16 @@ def transaction_features(txns: DataFrame) -> DataFrame:
     )
 
 
-def _pipeline(seed: int = 17):
+def _pipeline(reg: float = 0.01):
+    """The binary fraud signals into an L2-regularised logistic regression."""
     from pyspark.ml import Pipeline
-    from pyspark.ml.classification import GBTClassifier
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
 
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
-    ohe = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
-                        outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
-    vec = VectorAssembler(inputCols=[*NUMERIC_FEATURES, *[f"{c}_vec" for c in CATEGORICAL]],
-                          outputCol="features")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=3,
-                        stepSize=0.1, subsamplingRate=0.8, seed=seed)
-    return Pipeline(stages=[*idx, ohe, vec, gbt])
+    vec = VectorAssembler(inputCols=list(NUMERIC_FEATURES), outputCol="features", handleInvalid="keep")
+    lr = LogisticRegression(labelCol="label", featuresCol="features", regParam=reg, elasticNetParam=0.0,
+                            maxIter=100)
+    return Pipeline(stages=[vec, lr])
 
 
 def _score(model, df: DataFrame) -> DataFrame:
@@ -93,17 +91,29 @@ def _score(model, df: DataFrame) -> DataFrame:
     return model.transform(df).select("txn_id", vector_to_array("probability")[1].alias("fraud_score"))
 
 
-def fold_of(col: str, folds: int, seed: int = 3) -> F.Column:
-    return F.pmod(F.xxhash64(F.lit(seed), F.col(col)), F.lit(folds)).cast("int")
+def stratified_folds(labelled: DataFrame, folds: int, seed: int = 3) -> DataFrame:
+    """(txn_id, _fold): every fold gets the same share of each label (to within one).
+
+    Labelled rows are put in a random order inside each label class and
+    dealt round-robin to the folds. Equal class shares keep the fold models'
+    intercepts alike, so their pooled held-out scores rank fairly. The order
+    is a distributed global ranking, not a one-task window.
+    """
+    from carepulse.operators.ranking import global_positions
+
+    keyed = labelled.select("txn_id", "label")
+    order = [F.col("label"), F.xxhash64(F.lit(seed), F.col("txn_id")), F.col("txn_id")]
+    pos = global_positions(keyed, order, "_pos")
+    return pos.select("txn_id", F.pmod(F.col("_pos"), F.lit(folds)).cast("int").alias("_fold"))
 
 
 def fraud_scores(txns: DataFrame, cases: DataFrame, folds: int = 5) -> DataFrame:
     """Fraud probability of every transaction, cross-fitted on the labelled ones."""
     feats = transaction_features(txns)
     labels = case_labels(cases)
-    data = feats.join(labels, "txn_id", "left").select("*", fold_of("txn_id", folds).alias("_fold"))
-    data = data.checkpoint(eager=True)
+    data = feats.join(labels, "txn_id", "left").checkpoint(eager=True)
     labelled = data.where(F.col("label").isNotNull())
+    labelled = labelled.join(stratified_folds(labelled, folds), "txn_id", "inner")
     pipe = _pipeline()
     parts = []
     for f in range(folds):
@@ -140,8 +150,8 @@ def train_fraud_model(txns: DataFrame, cases: DataFrame, model_path: str, holdou
     """
     feats = transaction_features(txns)
     labels = case_labels(cases)
-    data = feats.join(labels, "txn_id", "inner").select("*", fold_of("txn_id", folds).alias("_fold"))
-    data = data.checkpoint(eager=True)
+    data = feats.join(labels, "txn_id", "inner").checkpoint(eager=True)
+    data = data.join(stratified_folds(data, folds), "txn_id", "inner")
     train = data.where(F.col("_fold") != holdout_fold)
     test = data.where(F.col("_fold") == holdout_fold)
     model = _pipeline().fit(train)
