@@ -32,8 +32,12 @@ def replace_months(spark: SparkSession, path: str, rows: DataFrame, months) -> N
         spark.sql(f"ALTER TABLE `{table}` RECOVER PARTITIONS")
         filled = {(r["year"], r["month"]) for r in new_rows.select("year", "month").distinct().collect()}
         if filled:
-            (new_rows.select(*data_cols, "year", "month").write
-             .option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True))
+            previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+            try:
+                new_rows.select(*data_cols, "year", "month").write.insertInto(table, overwrite=True)
+            finally:
+                spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         empty_months = [(y, m) for y, m in months if (y, m) not in filled]
         if empty_months:
             # An empty source with the data columns; it reads nothing from the target.

@@ -22,6 +22,11 @@ CSV_OPTIONS = {
     # Quotes inside a field are doubled, as most CSV readers expect.
     "quote": '"',
     "escape": '"',
+    # NULL is written as \N, so an empty text stays distinct from a missing one.
+    "nullValue": "\\N",
+    # Outer spaces are data (a gender of ' M' stays ' M').
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
 }
