@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.config import DEFAULT_CONFIG, DEFAULT_RUN_TS, RiskConfig
@@ -40,11 +40,14 @@ def _feeds(spark: SparkSession, data_dir: str) -> FeedSet:
 
 
 def _write_counted(df: DataFrame, root: str, partition_by: tuple[str, ...] = (), label: str = "") -> str:
-    """Write a dataset and report its row count, counted during the write."""
-    obs = Observation(label or "rows")
-    path = VersionedDataset(df.sparkSession, root).publish(
-        df.observe(obs, F.count(F.lit(1)).alias("rows")), partition_by)
-    log.info("%s: %s rows written to %s", label, obs.get.get("rows"), path)
+    """Write a dataset and report its row count.
+
+    The count is taken from the committed Parquet files, which needs no
+    column data and so costs a read of the file footers, not a second run of
+    the plan.
+    """
+    path = VersionedDataset(df.sparkSession, root).publish(df, partition_by)
+    log.info("%s: %s rows written to %s", label, df.sparkSession.read.parquet(path).count(), path)
     return path
 
 
@@ -122,10 +125,8 @@ def load_datasets(spark: SparkSession, datasets: list[tuple[str, str]], layer: s
     for path, table in datasets:
         try:
             df = conform_columns(spark.read.parquet(path))
-            obs = Observation(table)
-            sinks.table_sink(df.observe(obs, F.count(F.lit(1)).alias("rows")), layer, table,
-                             f"{root}/tables/{table}")
-            outcomes.append((table, int(obs.get["rows"]), "ok"))
+            sinks.table_sink(df, layer, table, f"{root}/tables/{table}")
+            outcomes.append((table, int(spark.table(f"`{layer}`.`{table}`").count()), "ok"))
         except Exception as exc:  # every dataset is attempted; failures are reported below
             log.error("loading %s failed: %s", table, exc)
             outcomes.append((table, None, "failed"))
