@@ -188,3 +188,104 @@ ORACLE_SQL = {
     "feed_row_count_audit": FEED_ROW_COUNT_AUDIT_SQL,
     "merchant_flag_disagreement": MERCHANT_FLAG_DISAGREEMENT_SQL,
 }
+
+
+# ---------------------------------------------------------------- more marts
+
+DIM_VISIT_COLS = ["visit_id", "member_id", "visit_date", "diagnosis", "billed_amt", "paid_amt", "provider",
+                  "is_emergency", "claim_status", "bill_gap", "is_high_cost", "source_load_time", "year", "month",
+                  "modified_time"]
+DIM_VISITS_MERGE_SQL = _latest(
+    _visit_rows(end_of_day("f.landed_at"),
+                "visit_feed v JOIN feed_files f ON f.file_id = v.file_id AND f.feed = 'visits'"),
+    "visit_id", DIM_VISIT_COLS)
+
+ALL_TXN_ROWS = _txn_rows(RUN_TS).replace(
+    "JOIN feed_files f ON f.file_id = t.file_id AND f.feed = 'transactions'",
+    "LEFT JOIN feed_files f ON f.file_id = t.file_id")
+ALL_VISIT_ROWS = _visit_rows(RUN_TS)
+
+# The profile in its literal form: both child tables joined to the members
+# before summing, so the spend is multiplied by the member's visit rows.
+MEMBER_PROFILE_SQL = f"""
+WITH m AS ({CLEAN_MEMBERS_SQL}), t AS ({ALL_TXN_ROWS}), v AS ({ALL_VISIT_ROWS})
+SELECT m.member_id, m.name AS member_name, m.age, m.gender, m.city, m.join_date,
+       count(DISTINCT t.txn_id) AS total_transactions, sum(t.amount) AS total_spent,
+       count(DISTINCT v.visit_id) AS total_visits
+FROM m LEFT JOIN t ON m.member_id = t.member_id LEFT JOIN v ON m.member_id = v.member_id
+GROUP BY m.member_id, m.name, m.age, m.gender, m.city, m.join_date
+"""
+
+MEMBER_RISK_LEVEL_SQL = f"""
+SELECT *, CASE WHEN round(total_spent, 2) > 80000 OR isnan(total_spent) OR total_visits > 10 THEN 'HIGH'
+               WHEN round(total_spent, 2) BETWEEN 10000 AND 50000 THEN 'MEDIUM' ELSE 'LOW' END AS risk_level
+FROM ({MEMBER_PROFILE_SQL})
+"""
+
+VISIT_ROLLUP_SQL = f"""
+SELECT member_id, count(*) AS total_visits, sum(billed_amt) AS total_billed, sum(paid_amt) AS total_paid,
+       CAST(sum(is_emergency) AS BIGINT) AS emergency_visits, CAST(sum(is_high_cost) AS BIGINT) AS high_cost_visits
+FROM ({ALL_VISIT_ROWS}) GROUP BY member_id
+"""
+
+TRANSACTION_ROLLUP_SQL = f"""
+SELECT member_id, count(*) AS total_transactions, sum(amount) AS total_amount,
+       CAST(sum(is_large_txn) AS BIGINT) AS large_txn_count,
+       CAST(sum(is_international) AS BIGINT) AS international_txn_count,
+       CAST(sum(merchant_flag) AS BIGINT) AS suspicious_merchant_txn_count
+FROM ({DIM_TRANSACTIONS_SQL}) GROUP BY member_id
+"""
+
+MONTHLY_MEMBER_CLAIMS_SQL = f"""
+SELECT member_id, year, month, count(*) AS visits, sum(billed_amt) AS billed, sum(paid_amt) AS paid,
+       CAST(sum(is_emergency) AS BIGINT) AS emergency, CAST(sum(is_high_cost) AS BIGINT) AS high_cost
+FROM ({DIM_VISITS_MERGE_SQL}) GROUP BY member_id, year, month
+"""
+
+PROVIDER_UTILIZATION_SQL = f"""
+SELECT provider, count(*) AS visits, count(DISTINCT member_id) AS members,
+       sum(billed_amt) FILTER (WHERE NOT isnan(billed_amt)) AS billed,
+       sum(paid_amt) FILTER (WHERE NOT isnan(paid_amt)) AS paid,
+       avg(bill_gap) FILTER (WHERE NOT isnan(bill_gap)) AS avg_bill_gap,
+       sum(is_emergency) / count(*) AS emergency_share
+FROM ({DIM_VISITS_MERGE_SQL}) GROUP BY provider
+"""
+
+PAYMENT_METHOD_MIX_SQL = f"""
+SELECT year, month, payment_method, count(*) AS txn_count,
+       coalesce(sum(amount) FILTER (WHERE NOT isnan(amount)), 0.0) AS spend,
+       count(DISTINCT member_id) AS members
+FROM ({DIM_TRANSACTIONS_SQL}) GROUP BY year, month, payment_method
+"""
+
+INTERNATIONAL_SPEND_SHARE_SQL = f"""
+SELECT member_id, total_spend, international_spend,
+       CASE WHEN total_spend <> 0 THEN international_spend / total_spend END AS share,
+       coalesce(CASE WHEN total_spend <> 0 THEN international_spend / total_spend END >= 0.5, false)
+         AS mostly_international
+FROM (SELECT member_id, sum(amount) AS total_spend,
+             coalesce(sum(amount) FILTER (WHERE is_international = 1), 0.0) AS international_spend
+      FROM ({DIM_TRANSACTIONS_SQL}) WHERE amount IS NOT NULL AND NOT isnan(amount) GROUP BY member_id)
+"""
+
+TRANSACTION_AMOUNT_OUTLIERS_SQL = f"""
+WITH t AS (SELECT txn_id, member_id, amount FROM ({DIM_TRANSACTIONS_SQL})
+           WHERE amount IS NOT NULL AND NOT isnan(amount)),
+s AS (SELECT member_id, avg(amount) AS member_mean, stddev_pop(amount) AS member_sd FROM t
+      GROUP BY member_id HAVING count(*) >= 10 AND stddev_pop(amount) > 0)
+SELECT txn_id, member_id, amount, member_mean, member_sd, (amount - member_mean) / member_sd AS z
+FROM t JOIN s USING (member_id) WHERE abs(amount - member_mean) > 3 * member_sd
+"""
+
+ORACLE_SQL.update({
+    "dim_visits_merge": DIM_VISITS_MERGE_SQL,
+    "member_profile": MEMBER_PROFILE_SQL,
+    "member_risk_level": MEMBER_RISK_LEVEL_SQL,
+    "visit_rollup_mart": VISIT_ROLLUP_SQL,
+    "transaction_rollup_mart": TRANSACTION_ROLLUP_SQL,
+    "monthly_member_claims": MONTHLY_MEMBER_CLAIMS_SQL,
+    "provider_utilization": PROVIDER_UTILIZATION_SQL,
+    "payment_method_mix": PAYMENT_METHOD_MIX_SQL,
+    "international_spend_share": INTERNATIONAL_SPEND_SHARE_SQL,
+    "transaction_amount_outliers": TRANSACTION_AMOUNT_OUTLIERS_SQL,
+})

@@ -33,7 +33,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return v
     if hasattr(v, "to_pydatetime"):
         v = v.to_pydatetime()
     if hasattr(v, "isoformat"):
@@ -62,9 +62,22 @@ def spark_rows(sdf, cols) -> list[tuple]:
     return sorted(recs, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
+
+
 def assert_same_rows(sdf, pdf: pd.DataFrame, cols=None):
+    """Same multiset of rows; floats match to a relative 1e-9 (sums depend on order)."""
     cols = list(cols or sdf.columns)
     got, want = spark_rows(sdf, cols), rows_of(pdf, cols)
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs oracle {len(want)}"
+
+    def key(r):
+        return tuple((x is None, str(x)) for x in r if not isinstance(x, float))
+
+    got, want = sorted(got, key=key), sorted(want, key=key)
     for g, w in zip(got, want):
-        assert g == w, f"first difference:\n spark  {g}\n oracle {w}"
+        assert len(g) == len(w) and all(_close(a, b) for a, b in zip(g, w)), \
+            f"first difference:\n spark  {g}\n oracle {w}"
