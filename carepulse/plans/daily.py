@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from carepulse.config import DEFAULT_CONFIG, DEFAULT_RUN_TS, RiskConfig
 from carepulse.functions.casts import timestamp_literal
-from carepulse.operators import cleaning, quality, rollups
+from carepulse.operators import quality, rollups
 from carepulse.operators.incremental import merge_upsert
 from carepulse.plans import build
 from carepulse.plans.runs import apply_runs
@@ -96,5 +96,3 @@ def daily_risk_run_job(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS
 
     return daily_risk_run(spark, FeedSet.from_directory(spark, data_dir), new_run_dir(spark, "daily"), run_ts)
 
-
-__all__ = ["daily_risk_run", "daily_risk_run_job", "cleaning"]

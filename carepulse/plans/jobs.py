@@ -347,24 +347,16 @@ def dim_high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -------------------------------------------------------------- the marts
 
-def _score_inputs(spark: SparkSession, data_dir: str, job: str, run_ts=DEFAULT_RUN_TS, feeds=None):
-    feeds = feeds or _feeds(spark, data_dir)
-    root = new_run_dir(spark, job)
-    dm = VersionedDataset(spark, f"{root}/dim_members")
-    dt = VersionedDataset(spark, f"{root}/dim_transactions")
-    apply_runs(feeds, "members", dm)
-    apply_runs(feeds, "transactions", dt)
-    dv = sinks.parquet_sink(build.dim_visits_rebuilt(feeds, run_ts), f"{root}/dim_visits")
-    return feeds, root, dm.read(), spark.read.parquet(dv), dt.read()
-
-
 def risk_score_mart(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """Risk score of every member, upserted into the score table."""
-    _, root, dm, dv, dt = _score_inputs(spark, data_dir, "risk_score_mart", run_ts)
-    scores = rollups.risk_score(dm, dv, dt, run_ts).select(*rollups.RISK_SCORE_COLUMNS)
+    """Risk score of every member, upserted into the score table.
+
+    The dimensions are read as they stand after every run (one plan, no
+    intermediate copies); only the score table is written.
+    """
     from carepulse.operators.incremental import recompute_merge
 
-    table = VersionedDataset(spark, f"{root}/risk_score")
+    scores = build.risk_score_mart(_feeds(spark, data_dir), run_ts)
+    table = VersionedDataset(spark, f"{new_run_dir(spark, 'risk_score_mart')}/risk_score")
     recompute_merge(table, scores, ["member_id"])
     return table.read().select(*rollups.RISK_SCORE_COLUMNS)
 
