@@ -60,7 +60,8 @@ def append_history(history: DataFrame, batch_rows: DataFrame) -> DataFrame:
     w = Window.partitionBy("member_id").orderBy("landed_at", "file_id")
     seq = per_file.join(current, "member_id", "left").select(
         "member_id", "landed_at", "file_id", *TRACKED, "_cur_version",
-        *[F.coalesce(F.lag(c).over(w), F.col("_p0_" + c)).alias("_p_" + c) for c in TRACKED],
+        *[F.when(F.row_number().over(w) == 1, F.col("_p0_" + c)).otherwise(F.lag(c).over(w)).alias("_p_" + c)
+          for c in TRACKED],
         F.row_number().over(w).alias("_rn"),
         F.col("_cur_version").isNull().alias("_new_member"))
     starts = seq.where((F.col("_new_member") & (F.col("_rn") == 1)) | _changed())

@@ -518,11 +518,35 @@ def member_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def member_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-2 member history, written as a table."""
+    """Type-2 member history, kept by appending each landing day's member files."""
     feeds = _feeds(spark, data_dir)
-    rows = cleaning.clean_member_rows(with_landing(feeds.members, feeds.manifest), DEFAULT_RUN_TS)
-    path = sinks.parquet_sink(history.member_status_history(rows), new_run_dir(spark, "member_history"))
-    return spark.read.parquet(path).select(*history.HISTORY_COLUMNS)
+    table = VersionedDataset(spark, new_run_dir(spark, "member_history"))
+    append_member_history(feeds, table)
+    return table.read().select(*history.HISTORY_COLUMNS)
+
+
+def append_member_history(feeds: FeedSet, table: VersionedDataset, run_ts=DEFAULT_RUN_TS) -> int:
+    """Append the versions of member files landed after the table's latest version.
+
+    One run per landing day, in order; each run opens the versions its files
+    start and closes the versions they supersede, then commits a new table
+    version. Returns the number of runs applied; a rerun applies none.
+    """
+    rows = cleaning.clean_member_rows(
+        feeds.members.join(feeds.manifest.where(F.col("feed") == "members").select("file_id", "landed_at"),
+                           "file_id", "inner"), run_ts)
+    current = table.read()
+    mark = None if current is None else current.agg(F.max("valid_from")).first()[0]
+    pending = rows if mark is None else rows.where(F.col("landed_at") > F.lit(mark))
+    days = [r["d"] for r in pending.select(F.to_date("landed_at").alias("d")).distinct().orderBy("d").collect()]
+    for day in days:
+        batch = pending.where(F.to_date("landed_at") == F.lit(day))
+        base = table.read()
+        if base is None:
+            table.publish(history.member_status_history(batch))
+        else:
+            table.publish(history.append_history(base, batch))
+    return len(days)
 
 
 # ------------------------------------------------------------ approximate
