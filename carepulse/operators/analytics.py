@@ -270,3 +270,32 @@ def risk_level_rollup(levels: DataFrame, members: DataFrame) -> DataFrame:
              .when(F.col("_gid") == 3, 1).otherwise(0)).cast("int")
     return g.select("risk_level", "gender", "income_bracket", level.alias("grouping_level"),
                     "members", "total_spent")
+
+
+def member_visit_surges(visits: DataFrame, trailing_months: int = 6, min_history: int = 3,
+                        z_limit: float = 3.0) -> DataFrame:
+    """Member months whose visit count jumps above the member's own recent months.
+
+    Visits are first counted per member and calendar month; the window then
+    runs over at most one row per member and month. A month is a surge when
+    its visit count exceeds the mean of the member's previous
+    ``trailing_months`` months with visits by more than ``z_limit`` population
+    deviations (or the mean itself when they were all equal), given at least
+    ``min_history`` such months.
+    """
+    monthly = (visits.where(F.col("visit_date").isNotNull())
+               .groupBy("member_id", F.trunc("visit_date", "month").alias("month_start"))
+               .agg(F.count(F.lit(1)).alias("visits")))
+    w = (Window.partitionBy("member_id").orderBy("month_start")
+         .rowsBetween(-trailing_months, -1))
+    stats = monthly.select(
+        "member_id", "month_start", "visits",
+        F.count("visits").over(w).alias("history_months"),
+        F.avg("visits").over(w).alias("trailing_mean"),
+        F.stddev_pop("visits").over(w).alias("trailing_sd"),
+    )
+    spread = F.when(F.col("trailing_sd") > 0, F.col("trailing_sd")).otherwise(F.col("trailing_mean"))
+    z = (F.col("visits") - F.col("trailing_mean")) / spread
+    return (stats.where((F.col("history_months") >= min_history) & (z > z_limit))
+            .select("member_id", F.year("month_start").alias("year"), F.month("month_start").alias("month"),
+                    "visits", "history_months", "trailing_mean", "trailing_sd", z.alias("z")))

@@ -639,3 +639,8 @@ def generate_synthetic_feeds(spark: SparkSession, data_dir: str, seed: int = 1)
                             F.min(date_col).alias("first_date"), F.max(date_col).alias("last_date"))
                      .select(F.lit(feed).alias("feed"), F.lit(root).alias("location"), "*"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def member_visit_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Member months with a visit count far above the member's own trailing months."""
+    return analytics.member_visit_surges(build.dim_visits_merged(_feeds(spark, data_dir)))

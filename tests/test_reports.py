@@ -231,3 +231,23 @@ def test_fraud_scores_auc(spark, sf001):
                    strict=False)
 def test_fraud_scores_auc_small(spark, sf001):
     check_fraud_scores(spark, sf001)
+
+
+def test_member_visit_surges(visits):
+    got = analytics.member_visit_surges(visits).toPandas()
+    v = visits.select("member_id", "visit_date").toPandas()
+    v["m"] = pd.to_datetime(v["visit_date"]).dt.to_period("M")
+    monthly = v.groupby(["member_id", "m"]).size().rename("visits").reset_index().sort_values(["member_id", "m"])
+    want = set()
+    for mid, grp in monthly.groupby("member_id"):
+        counts = grp["visits"].tolist()
+        months = grp["m"].tolist()
+        for i in range(len(counts)):
+            hist = counts[max(0, i - 6):i]
+            if len(hist) < 3:
+                continue
+            mean, sd = float(np.mean(hist)), float(np.std(hist))
+            spread = sd if sd > 0 else mean
+            if (counts[i] - mean) / spread > 3.0:
+                want.add((mid, months[i].year, months[i].month))
+    assert set(zip(got["member_id"], got["year"], got["month"])) == want
