@@ -289,3 +289,125 @@ ORACLE_SQL.update({
     "international_spend_share": INTERNATIONAL_SPEND_SHARE_SQL,
     "transaction_amount_outliers": TRANSACTION_AMOUNT_OUTLIERS_SQL,
 })
+
+
+# ---------------------------------------------------------------- reports
+
+def _group_text(e: str) -> str:
+    """Title case, then outer white space removed."""
+    return f"regexp_replace({title_case(e)}, '^\\s+|\\s+$', '', 'g')"
+
+
+DIAGNOSIS_COST_SUMMARY_SQL = f"""
+SELECT diagnosis, year, month, count(*) AS visits,
+       avg(billed_amt) FILTER (WHERE NOT isnan(billed_amt)) AS avg_billed,
+       max(billed_amt) FILTER (WHERE NOT isnan(billed_amt)) AS max_billed,
+       CAST(sum(is_high_cost) AS BIGINT) AS high_cost_visits
+FROM (SELECT {_group_text('diagnosis')} AS diagnosis, year, month, billed_amt, is_high_cost
+      FROM ({DIM_VISITS_MERGE_SQL}))
+GROUP BY diagnosis, year, month
+"""
+
+CLAIM_DENIAL_RATE_SQL = f"""
+SELECT provider, year, month, count(*) AS claims,
+       count(*) FILTER (WHERE claim_status = 'Denied') AS denied,
+       count(*) FILTER (WHERE claim_status = 'Pending') AS pending,
+       count(*) FILTER (WHERE claim_status = 'Denied') / count(*) AS denial_rate,
+       coalesce(sum(billed_amt) FILTER (WHERE claim_status = 'Denied' AND NOT isnan(billed_amt)), 0.0)
+         AS denied_billed
+FROM ({DIM_VISITS_MERGE_SQL}) WHERE claim_status IS NOT NULL
+GROUP BY provider, year, month
+"""
+
+MEMBER_CATEGORY_MIX_SQL = f"""
+SELECT member_id, category, txn_count, spend,
+       CASE WHEN sum(spend) OVER (PARTITION BY member_id) <> 0
+            THEN spend / sum(spend) OVER (PARTITION BY member_id) END AS share
+FROM (SELECT member_id, {_group_text('category')} AS category, count(*) AS txn_count, sum(amount) AS spend
+      FROM ({DIM_TRANSACTIONS_SQL}) WHERE amount IS NOT NULL AND NOT isnan(amount)
+      GROUP BY member_id, {_group_text('category')})
+"""
+
+ROLLING_30D_MEMBER_SPEND_SQL = f"""
+WITH t AS (SELECT member_id, txn_date, amount FROM ({DIM_TRANSACTIONS_SQL})
+           WHERE amount IS NOT NULL AND NOT isnan(amount)),
+d AS (SELECT member_id, txn_date, sum(amount) AS day_spend FROM t GROUP BY member_id, txn_date)
+SELECT d.member_id, d.txn_date, d.day_spend, sum(t.amount) AS spend_30d, count(*) AS txn_count_30d
+FROM d JOIN t ON t.member_id = d.member_id AND t.txn_date BETWEEN d.txn_date - 29 AND d.txn_date
+GROUP BY d.member_id, d.txn_date, d.day_spend
+"""
+
+READMISSION_WITHIN_30D_SQL = f"""
+SELECT visit_id, member_id, visit_date, next_visit_id,
+       CAST(next_date - visit_date AS INTEGER) AS days_to_next,
+       coalesce(next_date - visit_date <= 30, false) AS readmit_30d
+FROM (SELECT visit_id, member_id, visit_date,
+             lead(visit_id) OVER (PARTITION BY member_id ORDER BY visit_date, visit_id) AS next_visit_id,
+             lead(visit_date) OVER (PARTITION BY member_id ORDER BY visit_date, visit_id) AS next_date
+      FROM ({DIM_VISITS_MERGE_SQL}))
+"""
+
+MEMBER_ACTIVITY_SPAN_SQL = f"""
+WITH v AS (SELECT member_id, min(visit_date) AS first_visit, max(visit_date) AS last_visit
+           FROM ({DIM_VISITS_MERGE_SQL}) GROUP BY member_id),
+t AS (SELECT member_id, min(txn_date) AS first_txn, max(txn_date) AS last_txn
+      FROM ({DIM_TRANSACTIONS_SQL}) GROUP BY member_id)
+SELECT m.member_id, first_visit, last_visit, first_txn, last_txn,
+       CAST(DATE '2026-01-01' - greatest(last_visit, last_txn) AS INTEGER) AS days_inactive
+FROM ({DIM_MEMBERS_SQL}) m LEFT JOIN v USING (member_id) LEFT JOIN t USING (member_id)
+"""
+
+JOIN_COHORT_MONTHLY_SPEND_SQL = f"""
+WITH m AS ({DIM_MEMBERS_SQL}),
+sizes AS (SELECT join_year, count(*) AS cohort_members FROM m GROUP BY join_year),
+s AS (SELECT m.join_year, t.year, t.month, sum(t.amount) AS spend
+      FROM ({DIM_TRANSACTIONS_SQL}) t JOIN m USING (member_id)
+      WHERE t.amount IS NOT NULL AND NOT isnan(t.amount)
+      GROUP BY m.join_year, t.year, t.month)
+SELECT s.join_year, s.year, s.month, sizes.cohort_members, s.spend, s.spend / sizes.cohort_members AS spend_per_member
+FROM s JOIN sizes ON s.join_year IS NOT DISTINCT FROM sizes.join_year
+"""
+
+TOP_RISK_MEMBERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY risk_score DESC, total_amount DESC, member_id) AS INTEGER) AS rank,
+       member_id, name, risk_score, total_amount
+FROM ({RISK_SCORE_SQL})
+ORDER BY risk_score DESC, total_amount DESC, member_id LIMIT 100
+"""
+
+TOP_RISK_MEMBERS_BY_CITY_SQL = f"""
+SELECT city, city_rank, member_id, risk_score FROM (
+  SELECT city, CAST(row_number() OVER (PARTITION BY city ORDER BY risk_score DESC, member_id) AS INTEGER)
+           AS city_rank, member_id, risk_score
+  FROM ({RISK_SCORE_SQL}))
+WHERE city_rank <= 10
+"""
+
+PAID_EXCEEDS_BILLED_SQL = f"""
+SELECT visit_id, member_id, visit_date, provider, billed_amt, paid_amt, bill_gap
+FROM ({ALL_VISIT_ROWS}) WHERE bill_gap < 0 AND NOT isnan(bill_gap)
+"""
+
+ORPHAN_ACTIVITY_REPORT_SQL = f"""
+WITH known AS (SELECT DISTINCT member_id FROM ({CLEAN_MEMBERS_SQL}) WHERE member_id IS NOT NULL)
+SELECT 'visits' AS feed, member_id, count(*) AS orphan_rows, min(visit_date) AS first_date,
+       max(visit_date) AS last_date
+FROM ({ALL_VISIT_ROWS}) WHERE member_id NOT IN (SELECT member_id FROM known) GROUP BY member_id
+UNION ALL
+SELECT 'transactions', member_id, count(*), min(txn_date), max(txn_date)
+FROM ({ALL_TXN_ROWS}) WHERE member_id NOT IN (SELECT member_id FROM known) GROUP BY member_id
+"""
+
+ORACLE_SQL.update({
+    "diagnosis_cost_summary": DIAGNOSIS_COST_SUMMARY_SQL,
+    "claim_denial_rate": CLAIM_DENIAL_RATE_SQL,
+    "member_category_mix": MEMBER_CATEGORY_MIX_SQL,
+    "rolling_30d_member_spend": ROLLING_30D_MEMBER_SPEND_SQL,
+    "readmission_within_30d": READMISSION_WITHIN_30D_SQL,
+    "member_activity_span": MEMBER_ACTIVITY_SPAN_SQL,
+    "join_cohort_monthly_spend": JOIN_COHORT_MONTHLY_SPEND_SQL,
+    "top_risk_members": TOP_RISK_MEMBERS_SQL,
+    "top_risk_members_by_city": TOP_RISK_MEMBERS_BY_CITY_SQL,
+    "paid_exceeds_billed": PAID_EXCEEDS_BILLED_SQL,
+    "orphan_activity_report": ORPHAN_ACTIVITY_REPORT_SQL,
+})
