@@ -58,3 +58,24 @@ class RiskConfig:
 
 
 DEFAULT_CONFIG = RiskConfig()
+
+
+# Session settings for large runs (hundreds of terabytes, hundreds of
+# executors). Adaptive execution re-plans joins and partition counts from
+# measured sizes, splits skewed partitions (the corporate member) and
+# rebalances month-partitioned writes; input splits of 256 MB keep scan
+# tasks long enough to amortise their start-up.
+SCALE_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.filterPushdown": "true",
+}
