@@ -115,6 +115,11 @@ def timestamp_literal(ts) -> Column:
     return F.lit(str(ts)).cast("timestamp")
 
 
+def as_timestamp(ts) -> Column:
+    """A run time given as a Column, text or datetime, as a timestamp column."""
+    return ts if isinstance(ts, Column) else timestamp_literal(ts)
+
+
 def end_of_day(ts: Column | str) -> Column:
     """23:59:59.999999 on the calendar day of a timestamp."""
     day = F.to_date(_col(ts))

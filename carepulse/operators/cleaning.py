@@ -31,7 +31,7 @@ TRANSACTION_OUTPUT = (
 
 
 def _ts(run_ts) -> Column:
-    return run_ts if isinstance(run_ts, Column) else C.timestamp_literal(run_ts)
+    return C.as_timestamp(run_ts)
 
 
 def _carry(df: DataFrame, carry: Sequence[str]) -> list[Column]:

@@ -41,8 +41,7 @@ LANDING = ("landed_at", "file_id")
 
 def dim_member_rows(members: DataFrame, run_ts=None) -> DataFrame:
     """Project cleaned member rows to the dimension; audit times from the load."""
-    modified = F.col("load_time") if run_ts is None else (
-        run_ts if not isinstance(run_ts, str) else C.timestamp_literal(run_ts))
+    modified = F.col("load_time") if run_ts is None else C.as_timestamp(run_ts)
     carry = [F.col(c) for c in LANDING if c in members.columns]
     return members.select(
         "member_id", "name", "age", "gender", "city", "join_date", "member_status",
@@ -53,8 +52,7 @@ def dim_member_rows(members: DataFrame, run_ts=None) -> DataFrame:
 
 def dim_transaction_rows(txns: DataFrame, run_ts=None, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Project cleaned transactions to the dimension, with the exact-match merchant flag."""
-    modified = F.col("load_time") if run_ts is None else (
-        run_ts if not isinstance(run_ts, str) else C.timestamp_literal(run_ts))
+    modified = F.col("load_time") if run_ts is None else C.as_timestamp(run_ts)
     carry = [F.col(c) for c in LANDING if c in txns.columns]
     return txns.select(
         "txn_id", "member_id", "txn_date", "category", "amount", "payment_method", "merchant",
@@ -67,8 +65,7 @@ def dim_transaction_rows(txns: DataFrame, run_ts=None, config: RiskConfig = DEFA
 
 def dim_visit_rows(visits: DataFrame, run_ts=None) -> DataFrame:
     """Project cleaned visits to the dimension, with the parsed visit date."""
-    modified = F.col("load_time") if run_ts is None else (
-        run_ts if not isinstance(run_ts, str) else C.timestamp_literal(run_ts))
+    modified = F.col("load_time") if run_ts is None else C.as_timestamp(run_ts)
     carry = [F.col(c) for c in LANDING if c in visits.columns]
     return visits.select(
         "visit_id", "member_id", "visit_date", "diagnosis", "billed_amt", "paid_amt", "provider",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.config import DEFAULT_CONFIG, RiskConfig
-from carepulse.functions.casts import timestamp_literal
+from carepulse.functions.casts import as_timestamp
 from carepulse.functions.scoring import risk_tier, weighted_score
 
 VISIT_METRICS = ("total_visits", "total_billed", "total_paid", "emergency_visits", "high_cost_visits")
@@ -68,7 +68,7 @@ def risk_score(dim_members: DataFrame, dim_visits: DataFrame, dim_transactions:
         *[F.coalesce(F.col(m), F.lit(0).cast("double" if m in ("total_billed", "total_paid", "total_amount") else "long")).alias(m)
           for m in (*VISIT_METRICS, *TRANSACTION_METRICS)],
     )
-    ts = run_ts if not isinstance(run_ts, str) else timestamp_literal(run_ts)
+    ts = as_timestamp(run_ts)
     return filled.select(
         *filled.columns,
         weighted_score(config.score_weights).alias("risk_score"),

@@ -116,6 +116,14 @@ def read_visits_month(spark: SparkSession, path: str, year: int, month: int) ->
 
 # ---------------------------------------------------------- load and stage
 
+class LoadError(RuntimeError):
+    """Some datasets failed to load; ``report`` holds every dataset's outcome."""
+
+    def __init__(self, message: str, report: DataFrame):
+        super().__init__(message)
+        self.report = report
+
+
 def load_datasets(spark: SparkSession, datasets: list[tuple[str, str]], layer: str, root: str) -> DataFrame:
     """Load each Parquet dataset into its table; report every outcome, then fail if any did."""
     from carepulse.sources.loader import conform_columns
@@ -133,7 +141,7 @@ def load_datasets(spark: SparkSession, datasets: list[tuple[str, str]], layer: s
             failed.append(table)
     report = spark.createDataFrame(outcomes, "table_name string, rows_loaded bigint, status string")
     if failed:
-        raise RuntimeError(f"load failed for: {', '.join(failed)}")
+        raise LoadError(f"load failed for: {', '.join(failed)}", report)
     return report
 
 
