@@ -36,8 +36,15 @@ def _run_key(run_ts) -> str:
 
 
 def daily_risk_run(spark: SparkSession, feeds: FeedSet, root: str, run_ts=DEFAULT_RUN_TS,
-                   config: RiskConfig = DEFAULT_CONFIG, layer: str = "carepulse_stg") -> DataFrame:
-    """Run the whole pipeline for ``run_ts``; returns member_id, risk_score, risk_level."""
+                   config: RiskConfig = DEFAULT_CONFIG, layer: str = "carepulse_stg",
+                   report_only: bool = True) -> DataFrame:
+    """Run the whole pipeline for ``run_ts``; returns member_id, risk_score, risk_level.
+
+    The quality findings are always written. In report-only mode (the
+    default) the builds go on, and rows with a NULL key stay out of the
+    dimensions; otherwise a failed check stops the builds that read its
+    table before they write anything.
+    """
     feeds = feeds.landed_by(run_ts)
     run = f"{root}/runs/{_run_key(run_ts)}"
 
@@ -59,9 +66,12 @@ def daily_risk_run(spark: SparkSession, feeds: FeedSet, root: str, run_ts=DEFAUL
 
     findings_path = write_once(spark, f"{run}/quality_findings",
                                lambda: quality.run_checks(loaded).coalesce(1))
-    failed = spark.read.parquet(findings_path).where(~F.col("passed")).count()
-    if failed:
-        log.warning("%d source checks failed for run %s; report-only mode continues", failed, run_ts)
+    failing = {r["table_name"] for r in spark.read.parquet(findings_path).where(~F.col("passed"))
+               .select("table_name").distinct().collect()}
+    if failing:
+        log.warning("source checks failed on %s for run %s", sorted(failing), run_ts)
+    gate = quality.GateResult(spark.read.parquet(findings_path), set() if report_only else failing)
+    gate.require("members", "transactions", "visits")
 
     dim_members = VersionedDataset(spark, f"{root}/core/dim_members")
     dim_txns = VersionedDataset(spark, f"{root}/core/dim_transactions")

@@ -142,3 +142,16 @@ def test_columns_of_cleaned_outputs(spark, sf0001):
     assert jobs.clean_visits_feed(spark, sf0001).columns == list(cleaning.VISIT_OUTPUT)
     assert jobs.clean_transactions_feed(spark, sf0001).columns == list(cleaning.TRANSACTION_OUTPUT)
     assert jobs.clean_members_feed(spark, sf0001).columns == list(cleaning.MEMBER_OUTPUT)
+
+
+def test_daily_run_blocks_on_failed_checks_unless_report_only(spark, sf0001):
+    from carepulse.operators.quality import QualityGateError
+
+    feeds = FeedSet.from_directory(spark, sf0001)
+    try:
+        daily.daily_risk_run(spark, feeds, new_run_dir(spark, "daily-gate"), "2026-01-01 06:00:00",
+                             report_only=False)
+    except QualityGateError:
+        pass
+    else:
+        raise AssertionError("stored members include a NULL id, so the gate must block the builds")
