@@ -32,6 +32,8 @@ class LandingJob:
     """Common driver of a stream job: logs under ``root``, files in order."""
 
     name = "landing"
+    # Batches between snapshots of a log's reduced state.
+    compact_every = 64
 
     def __init__(self, spark: SparkSession, feeds: FeedSet, notifications: str, root: str,
                  config: RiskConfig = DEFAULT_CONFIG):
@@ -100,6 +102,18 @@ class CleanTransactionsStream(LandingJob):
         return self.out().read().select(*cleaning.TRANSACTION_OUTPUT)
 
 
+def latest_member_rows(rows: DataFrame) -> DataFrame:
+    """Latest row per member id, keeping the landing columns (an idempotent reduction)."""
+    rows = rows.where(F.col("member_id").isNotNull())
+    return survivor_pick(rows, ["member_id"], ("landed_at", "file_id", *cleaning.MEMBER_OUTPUT), landing=())
+
+
+def distinct_ids(key: str):
+    def reduce(rows: DataFrame) -> DataFrame:
+        return rows.select(key).distinct()
+    return reduce
+
+
 MEMBER_LOG = T.StructType([
     T.StructField("member_id", T.LongType()), T.StructField("name", T.StringType()),
     T.StructField("age", T.IntegerType()), T.StructField("gender", T.StringType()),
@@ -139,9 +153,9 @@ class CleanVisitsStream(LandingJob):
         elif file["feed"] == "visits":
             visits = self.clean_visits(file).drop("landed_at", "file_id")
             ids = visits.select("member_id").distinct()
-            known = (self.members().read(before=seq).where(F.col("member_id").isNotNull())
-                     .join(ids, "member_id", "left_semi"))
-            current = survivor_pick(known, ["member_id"], cleaning.MEMBER_OUTPUT)
+            current = (self.members().read_reduced(seq, latest_member_rows, self.compact_every)
+                       .join(ids, "member_id", "left_semi"))
+            current = survivor_pick(current, ["member_id"], cleaning.MEMBER_OUTPUT)
             self.out().append(seq, cleaning.enrich_visits(visits, current).select(*cleaning.VISIT_OUTPUT),
                               ("year", "month"))
 
@@ -162,7 +176,7 @@ class DedupeTransactionsStream(LandingJob):
             return
         rows = self.clean_txns(file).where(F.col("txn_id").isNotNull())
         firsts = survivor_pick(rows, ["txn_id"], cleaning.TRANSACTION_OUTPUT, landing=())
-        seen = self.out().read(before=seq).select("txn_id")
+        seen = self.out().read_reduced(seq, distinct_ids("txn_id"), self.compact_every)
         self.out().append(seq, firsts.join(seen, "txn_id", "left_anti"), ("year", "month"))
 
     def result(self):
@@ -195,7 +209,7 @@ class LargeTransactionAlertsStream(LandingJob):
         alerts = per_id.select("txn_id", F.lit(int(file["file_id"])).cast("long").alias("file_id"),
                                F.lit(file["landed_at"]).cast("timestamp").alias("alert_time"),
                                reasons.alias("reasons"))
-        seen = self.out().read(before=seq).select("txn_id")
+        seen = self.out().read_reduced(seq, distinct_ids("txn_id"), self.compact_every)
         self.out().append(seq, alerts.join(seen, "txn_id", "left_anti"))
 
     def result(self):
@@ -213,6 +227,12 @@ FILE_MARKS = T.StructType([
 ])
 
 
+def latest_transaction_mark(marks: DataFrame) -> DataFrame:
+    """The greatest payment date seen in transaction files (an idempotent reduction)."""
+    return (marks.where(F.col("feed") == "transactions").groupBy("feed")
+            .agg(F.max("max_date").alias("max_date")))
+
+
 class DailySpendStream(LandingJob):
     """Daily spend per member with a lateness allowance, plus per-file metrics.
 
@@ -246,7 +266,7 @@ class DailySpendStream(LandingJob):
         max_date, late = None, 0
         if feed == "transactions":
             rows = self.clean_txns(file).where(F.col("amount").isNotNull() & ~F.isnan("amount"))
-            mark = self.marks().read(before=seq).where(F.col("feed") == "transactions").agg(
+            mark = self.marks().read_reduced(seq, latest_transaction_mark, self.compact_every).agg(
                 F.max("max_date").alias("m")).first()["m"]
             if mark is not None:
                 cutoff = F.date_sub(F.lit(mark), self.allowance_days)
@@ -323,10 +343,20 @@ class RiskScoreStream(LandingJob):
         fields = {f.name: f for f in sample.schema.fields}
         return self.log(f"dim_{feed}", T.StructType([fields[c] for c in cols]))
 
+    def _state(self, feed: str, before: int) -> DataFrame:
+        """Latest version of every key of a feed, from the batches before ``before``."""
+        key = dimensions.DIM_KEYS[feed]
+        cols = ("landed_at", "file_id", *dimensions.DIM_COLUMNS[feed])
+
+        def reduce(rows: DataFrame) -> DataFrame:
+            return survivor_pick(rows.where(F.col(key).isNotNull()), [key], cols, landing=())
+
+        return self._log(feed).read_reduced(before, reduce, self.compact_every)
+
     def _latest(self, feed: str, upto: int, members: DataFrame) -> DataFrame:
         """Latest version of every key whose versions involve the given members."""
         key = dimensions.DIM_KEYS[feed]
-        rows = self._log(feed).read(before=upto + 1).drop("batch_id").where(F.col(key).isNotNull())
+        rows = self._state(feed, upto + 1)
         if feed == "members":
             rows = rows.join(members, "member_id", "left_semi")
         else:
@@ -346,9 +376,7 @@ class RiskScoreStream(LandingJob):
         rows = self._rows_of(feed, file)
         touched = rows.where(F.col("member_id").isNotNull()).select("member_id")
         if feed != "members":
-            earlier = (self._log(feed).read(before=seq).drop("batch_id")
-                       .join(rows.select(key).distinct(), key, "left_semi"))
-            previous = survivor_pick(earlier.where(F.col(key).isNotNull()), [key], dimensions.DIM_COLUMNS[feed])
+            previous = self._state(feed, seq).join(rows.select(key).distinct(), key, "left_semi")
             touched = touched.unionByName(previous.select("member_id"))
         self._log(feed).append(seq, rows)
         touched = touched.where(F.col("member_id").isNotNull()).distinct().checkpoint(eager=True)

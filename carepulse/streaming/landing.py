@@ -74,6 +74,68 @@ class BatchLog:
         return df
 
 
+    # ---------------------------------------------------------- compaction
+
+    def _ids(self) -> list[int]:
+        from carepulse.sources.storage import list_dir_names
+
+        return sorted(int(n.split("=", 1)[1]) for n in list_dir_names(self.spark, self.root)
+                      if n.startswith("batch_id="))
+
+    def _snapshot_path(self, upto: int) -> str:
+        return f"{self.root}/_snapshots/upto={upto}"
+
+    def _snapshots(self) -> list[int]:
+        from carepulse.sources.storage import list_dir_names
+
+        return sorted(int(n.split("=", 1)[1]) for n in list_dir_names(self.spark, f"{self.root}/_snapshots")
+                      if n.startswith("upto="))
+
+    def _read_batches(self, ids: list[int]) -> DataFrame:
+        paths = [self._batch_path(i) for i in ids]
+        df = self.spark.read.option("basePath", self.root).parquet(*paths)
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields],
+                         F.col("batch_id").cast("long").alias("batch_id"))
+
+    def read_reduced(self, before: int, reduce: Callable[[DataFrame], DataFrame], every: int = 64) -> DataFrame:
+        """The log's state before a batch, ``reduce``d, read from a snapshot plus the newer batches.
+
+        ``reduce`` must be idempotent (for example "latest row per key" or
+        "distinct ids"): reducing a snapshot together with later batches then
+        equals reducing every batch. When ``every`` or more batches have
+        piled up after the newest snapshot, their reduced state is committed
+        as a new snapshot, so later reads never list or scan the full history.
+        """
+        snaps = [u for u in self._snapshots() if u < before]
+        base = snaps[-1] if snaps else None
+        tail = [i for i in self._ids() if i < before and (base is None or i > base)]
+        parts = []
+        if base is not None:
+            parts.append(self.spark.read.parquet(self._snapshot_path(base)))
+        if tail:
+            parts.append(self._read_batches(tail))
+        if not parts:
+            return reduce(self.read(before=0))
+        df = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
+        state = reduce(df)
+        if len(tail) >= every:
+            self._commit_snapshot(tail[-1], state)
+            state = self.spark.read.parquet(self._snapshot_path(tail[-1]))
+        return state
+
+    def _commit_snapshot(self, upto: int, state: DataFrame) -> None:
+        target = self._snapshot_path(upto)
+        if path_exists(self.spark, target):
+            return
+        staging = f"{self.root}/_staging/snapshot-{upto}-{uuid.uuid4().hex[:8]}"
+        state.write.mode("errorifexists").parquet(staging)
+        fs, src = _fs(self.spark, staging)
+        dst = self.spark._jvm.org.apache.hadoop.fs.Path(target)
+        fs.mkdirs(dst.getParent())
+        if not fs.rename(src, dst) and not path_exists(self.spark, target):
+            raise RuntimeError(f"could not commit snapshot {upto} of {self.root}")
+
+
 def notifications_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Landing notifications (manifest rows), one notification file per micro-batch."""
     return (spark.readStream.schema(MANIFEST_SCHEMA)
