@@ -411,3 +411,70 @@ ORACLE_SQL.update({
     "paid_exceeds_billed": PAID_EXCEEDS_BILLED_SQL,
     "orphan_activity_report": ORPHAN_ACTIVITY_REPORT_SQL,
 })
+
+
+# ---------------------------------------------------------------- audits
+
+FEED_HEADER_CHECK_SQL = """
+WITH e AS (
+  SELECT * FROM (VALUES
+    ('members', 'member_id,name,age,gender,city,join_date,member_status,income_bracket'),
+    ('visits', 'visit_id,member_id,date,diagnosis,billed_amt,paid_amt,provider,is_emergency,claim_status'),
+    ('transactions', 'txn_id,member_id,txn_date,category,amount,payment_method,merchant,is_international')
+  ) AS t(feed, expected))
+SELECT f.file_id, f.feed,
+       CASE WHEN f.header_line = e.expected THEN 'ok'
+            WHEN lower(f.header_line) = lower(e.expected) THEN 'case_only'
+            WHEN list_sort(string_split(lower(f.header_line), ',')) = list_sort(string_split(lower(e.expected), ','))
+              THEN 'reordered'
+            WHEN len(string_split(f.header_line, ',')) <> len(string_split(e.expected, ',')) THEN 'column_count'
+            ELSE 'renamed' END AS status
+FROM feed_files f JOIN e USING (feed)
+"""
+
+LATE_FILE_REPORT_SQL = """
+WITH rows AS (
+  SELECT file_id, count(*) AS n FROM member_feed GROUP BY file_id
+  UNION ALL SELECT file_id, count(*) FROM visit_feed GROUP BY file_id
+  UNION ALL SELECT file_id, count(*) FROM txn_feed GROUP BY file_id),
+f AS (
+  SELECT f.*, CAST(f.landed_at AS DATE) > f.drop_date AS late,
+         EXISTS (SELECT 1 FROM feed_files o WHERE o.feed = f.feed AND o.drop_date < f.drop_date
+                 AND o.landed_at > f.landed_at) AS out_of_order
+  FROM feed_files f)
+SELECT f.file_id, f.feed, f.drop_date, f.landed_at,
+       CAST(CASE WHEN late THEN CAST(f.landed_at AS DATE) - f.drop_date ELSE 0 END AS INTEGER) AS delay_days,
+       late, out_of_order, CAST(coalesce((SELECT sum(n) FROM rows r WHERE r.file_id = f.file_id), 0) AS BIGINT) AS rows
+FROM f WHERE late OR out_of_order
+"""
+
+QUARANTINE_TRANSACTION_ROWS_SQL = f"""
+SELECT txn_id, member_id, txn_date, category, amount, payment_method, merchant, is_international, file_id, reasons
+FROM (
+  SELECT *, list_filter([
+      CASE WHEN {id_cast('txn_id')} IS NULL THEN 'bad_txn_id' END,
+      CASE WHEN {id_cast('member_id')} IS NULL THEN 'bad_member_id' END,
+      CASE WHEN {date_cast('txn_date')} IS NULL THEN 'bad_txn_date' END,
+      CASE WHEN {amount_cast('amount')} IS NULL OR isnan({amount_cast('amount')}) OR {amount_cast('amount')} < 0
+           THEN 'bad_amount' END], lambda x: x IS NOT NULL) AS reasons
+  FROM txn_feed)
+WHERE len(reasons) > 0
+"""
+
+DUPLICATE_TXN_IDS_SQL = f"""
+WITH t AS (SELECT * FROM ({ALL_TXN_ROWS}) WHERE txn_id IS NOT NULL)
+SELECT txn_id, count(*) AS rows,
+       count(DISTINCT (member_id, txn_date, category, amount, payment_method, merchant, is_international,
+                       is_large_txn, merchant_flag)) AS versions,
+       count(DISTINCT file_id) AS files,
+       count(DISTINCT (member_id, txn_date, category, amount, payment_method, merchant, is_international,
+                       is_large_txn, merchant_flag)) > 1 AS conflicting
+FROM t GROUP BY txn_id HAVING count(*) > 1
+"""
+
+ORACLE_SQL.update({
+    "feed_header_check": FEED_HEADER_CHECK_SQL,
+    "late_file_report": LATE_FILE_REPORT_SQL,
+    "quarantine_transaction_rows": QUARANTINE_TRANSACTION_ROWS_SQL,
+    "duplicate_txn_ids": DUPLICATE_TXN_IDS_SQL,
+})
