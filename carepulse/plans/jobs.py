@@ -441,87 +441,107 @@ def risk_score_changes(spark: SparkSession, data_dir: str, c1=CHANGE_CUTOFFS[0],
 # ------------------------------------------------------------ analytics
 
 def monthly_member_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per member and payment month: transactions, spend, large and international counts."""
     return analytics.monthly_member_spend(build.dim_transactions(_feeds(spark, data_dir)))
 
 
 def monthly_member_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per member and service month: visits, billed, paid, emergency and high-cost visits."""
     return analytics.monthly_member_claims(build.dim_visits_merged(_feeds(spark, data_dir)))
 
 
 def rolling_30d_member_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per member and payment day: that day's spend and the spend over the 30 days to it."""
     return analytics.rolling_30d_member_spend(build.dim_transactions(_feeds(spark, data_dir)))
 
 
 def provider_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider: visits, members, billed and paid, mean billing gap, emergency share."""
     return analytics.provider_utilization(build.dim_visits_merged(_feeds(spark, data_dir)))
 
 
 def diagnosis_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per diagnosis and month: visits, mean and largest billed amount, high-cost visits."""
     return analytics.diagnosis_cost_summary(build.dim_visits_merged(_feeds(spark, data_dir)))
 
 
 def claim_denial_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider and month: claims, denied and pending claims, denial rate, denied billed."""
     return analytics.claim_denial_rate(build.dim_visits_merged(_feeds(spark, data_dir)))
 
 
 def member_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per member and spending category: transactions, spend and share of the member's spend."""
     return analytics.member_category_mix(build.dim_transactions(_feeds(spark, data_dir)))
 
 
 def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and payment method: transactions, spend and distinct members."""
     return analytics.payment_method_mix(build.dim_transactions(_feeds(spark, data_dir)))
 
 
 def international_spend_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per member: total and international spend, their share, and a mostly-international flag."""
     return analytics.international_spend_share(build.dim_transactions(_feeds(spark, data_dir)))
 
 
 def member_activity_span(spark: SparkSession, data_dir: str, as_of=AS_OF_DATE) -> DataFrame:
+    """Per member: first and last visit and payment dates, and days since the last activity."""
     feeds = _feeds(spark, data_dir)
     return analytics.member_activity_span(build.dim_members(feeds), build.dim_visits_merged(feeds),
                                           build.dim_transactions(feeds), as_of)
 
 
 def join_cohort_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend per enrolment-year cohort and payment month, with cohort size."""
     feeds = _feeds(spark, data_dir)
     return analytics.join_cohort_monthly_spend(build.dim_members(feeds), build.dim_transactions(feeds))
 
 
 def readmission_within_30d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per visit: the member's next visit, the days until it, and whether it is within 30 days."""
     return analytics.readmission_within_30d(build.dim_visits_merged(_feeds(spark, data_dir)))
 
 
 def transaction_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions more than three deviations from their member's mean amount."""
     return analytics.transaction_amount_outliers(build.dim_transactions(_feeds(spark, data_dir)))
 
 
 def healthcare_payment_claim_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Healthcare payments matched to the member's nearest visit within seven days."""
     feeds = _feeds(spark, data_dir)
     return matching.healthcare_payment_claim_match(build.dim_transactions(feeds), build.dim_visits_merged(feeds))
 
 
 def top_risk_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 members with the highest risk score."""
     return analytics.top_risk_members(build.risk_score_mart(_feeds(spark, data_dir)))
 
 
 def top_risk_members_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, the ten members with the highest risk score."""
     return analytics.top_risk_members_by_city(build.risk_score_mart(_feeds(spark, data_dir)))
 
 
 def risk_level_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members and spend by risk level, gender and income bracket, with subtotals and total."""
     feeds = _feeds(spark, data_dir)
     return analytics.risk_level_rollup(build.member_risk_level(feeds), build.cleaned_members(feeds))
 
 
 def member_spend_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend and visit quartile of every member, and the combined segment."""
     return segmentation.member_spend_quartiles(build.risk_score_mart(_feeds(spark, data_dir)))
 
 
 def member_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five behavioural segments from k-means on standardised spending and risk features."""
     return segmentation.kmeans_segments(build.risk_score_mart(_feeds(spark, data_dir)))
 
 
 def member_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of member ids that look like one person enrolled more than once."""
     return identity.member_identity_clusters(build.dim_members(_feeds(spark, data_dir)))
 
 
@@ -560,25 +580,30 @@ def append_member_history(feeds: FeedSet, table: VersionedDataset, run_ts=DEFAUL
 # ------------------------------------------------------------ approximate
 
 def approx_distinct_members_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct paying and visiting members per calendar month."""
     feeds = _feeds(spark, data_dir)
     visits = cleaning.clean_visit_rows(feeds.visits, DEFAULT_RUN_TS, carry=())
     return approx.approx_distinct_members_monthly(build.cleaned_transactions(feeds), visits)
 
 
 def approx_billed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile billed amount per diagnosis."""
     return approx.approx_billed_quantiles(build.dim_visits_merged(_feeds(spark, data_dir)))
 
 
 def approx_member_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated deciles of per-member total spend."""
     return approx.approx_member_spend_quantiles(build.risk_score_mart(_feeds(spark, data_dir)))
 
 
 def approx_top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants with at least one percent of all transactions, most frequent first."""
     return approx.approx_top_merchants(build.cleaned_transactions(_feeds(spark, data_dir)))
 
 
 def claim_audit_sample(spark: SparkSession, data_dir: str, seed: int = AUDIT_SEED,
                        fraction: float = AUDIT_FRACTION) -> DataFrame:
+    """A reproducible stratified one-percent sample of claims per provider."""
     visits = build.dim_visits_merged(_feeds(spark, data_dir)).select(
         "visit_id", "member_id", "visit_date", "provider", "billed_amt", "paid_amt", "claim_status")
     sample = approx.stratified_sample(visits, F.col("provider"), "visit_id", fraction, seed)
@@ -589,11 +614,13 @@ def claim_audit_sample(spark: SparkSession, data_dir: str, seed: int = AUDIT_SEE
 # ------------------------------------------------------------------ fraud
 
 def fraud_txn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud probability of every transaction, learned from decided cases."""
     feeds = _feeds(spark, data_dir)
     return fraud.fraud_scores(build.dim_transactions(feeds), feeds.fraud_cases)
 
 
 def fraud_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the fraud model, measure it on held-out cases and save it."""
     feeds = _feeds(spark, data_dir)
     return fraud.train_fraud_model(build.dim_transactions(feeds), feeds.fraud_cases,
                                    new_run_dir(spark, "fraud_model") + "/model")

@@ -101,3 +101,13 @@ def test_pipeline_runs_on_generated_feeds(spark, sf0001):
     a = spark.read.parquet(os.path.join(location, "txn_feed.parquet"))
     b = spark.read.parquet(os.path.join(again, "txn_feed.parquet"))
     assert a.exceptAll(b).count() == 0  # the same seed gives the same feed
+
+
+def test_command_line_runs_a_job(spark, sf0001):
+    from carepulse.__main__ import available_jobs, main
+
+    names = available_jobs()
+    assert {"risk_score_mart", "daily_risk_run", "clean_members_feed", "csv_scan"} <= set(names)
+    out = new_run_dir(spark, "cli") + "/result"
+    assert main(["monthly_member_spend", sf0001, out]) == 0
+    assert spark.read.parquet(out).count() == jobs.monthly_member_spend(spark, sf0001).count()
