@@ -47,13 +47,25 @@ def incremental_filter(source: DataFrame, mark, col: str = "load_time") -> DataF
     return source.where(F.col(col) > F.lit(mark))
 
 
-def merge_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+# Batches with at most this many keys are broadcast to the anti join.
+BROADCAST_KEY_LIMIT = 2_000_000
+
+
+def merge_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
+                 broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
     """Overwrite target rows whose key is in the batch and insert the rest.
 
     The batch must hold one row per key. NULL keys never match, and no
-    target row is deleted unless the batch replaces it.
+    target row is deleted unless the batch replaces it. A daily batch is
+    usually far smaller than the table: its keys are counted first and, when
+    there are at most ``broadcast_limit`` of them, broadcast, so the table is
+    filtered where it lies instead of being shuffled; a bigger batch takes the
+    shuffle join.
     """
-    kept = target.join(batch.select(*keys).distinct(), list(keys), "left_anti")
+    batch_keys = batch.select(*keys).distinct()
+    if batch_keys.count() <= broadcast_limit:
+        batch_keys = F.broadcast(batch_keys)
+    kept = target.join(batch_keys, list(keys), "left_anti")
     return kept.unionByName(batch.select(*target.columns))
 
 

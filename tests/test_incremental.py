@@ -85,3 +85,14 @@ def test_removed_visit_leaves_rebuild_but_transaction_stays(spark, sf001):
     assert dim_t.read().where(F.col("txn_id") == int(gone_txn)).count() == 1
     rebuilt = build.dim_visits_rebuilt(smaller)
     assert rebuilt.where(F.col("visit_id") == int(gone_visit)).count() == 0
+
+
+def test_merge_broadcasts_small_batches_only(spark):
+    t = spark.range(1000).selectExpr("id AS k", "'a' AS v")
+    b = spark.createDataFrame([(5, "b"), (2000, "c")], "k long, v string")
+    small = merge_upsert(t, b, ["k"])
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString() or \
+        "Broadcast" in small._jdf.queryExecution().optimizedPlan().toString()
+    big = merge_upsert(t, b, ["k"], broadcast_limit=1)
+    assert sorted(tuple(r) for r in big.where("k in (5, 2000)").collect()) == [(5, "b"), (2000, "c")]
+    assert big.count() == small.count() == 1001
