@@ -29,7 +29,7 @@ def _file_rows(feeds: FeedSet, feed: str, file_id: int, landed_at) -> DataFrame:
 
 
 class LandingJob:
-    """Common driver of a stream job: logs under ``root``, files in order."""
+    """Common frame of a stream job: logs under ``root``, files in order."""
 
     name = "landing"
     # Batches between snapshots of a log's reduced state.
