@@ -478,3 +478,37 @@ ORACLE_SQL.update({
     "quarantine_transaction_rows": QUARANTINE_TRANSACTION_ROWS_SQL,
     "duplicate_txn_ids": DUPLICATE_TXN_IDS_SQL,
 })
+
+
+MEMBER_PROFILE_TRUE_SPEND_SQL = f"""
+WITH m AS ({CLEAN_MEMBERS_SQL}), t AS ({ALL_TXN_ROWS}), v AS ({ALL_VISIT_ROWS}),
+tt AS (SELECT member_id, count(DISTINCT txn_id) AS tx, sum(amount) AS spend FROM t GROUP BY member_id),
+vv AS (SELECT member_id, count(DISTINCT visit_id) AS vis FROM v GROUP BY member_id)
+SELECT m.member_id, m.name AS member_name, m.age, m.gender, m.city, m.join_date,
+       coalesce(tt.tx, 0) AS total_transactions, tt.spend AS total_spent, coalesce(vv.vis, 0) AS total_visits
+FROM m LEFT JOIN tt ON m.member_id = tt.member_id LEFT JOIN vv ON m.member_id = vv.member_id
+"""
+
+RISK_LEVEL_ROLLUP_SQL = f"""
+WITH r AS ({MEMBER_RISK_LEVEL_SQL}), m AS ({CLEAN_MEMBERS_SQL})
+SELECT r.risk_level, r.gender, m.income_bracket,
+       CAST(CASE grouping(r.risk_level, r.gender, m.income_bracket)
+            WHEN 0 THEN 3 WHEN 1 THEN 2 WHEN 3 THEN 1 ELSE 0 END AS INTEGER) AS grouping_level,
+       count(*) AS members, sum(r.total_spent) AS total_spent
+FROM r JOIN m ON r.member_id = m.member_id
+GROUP BY ROLLUP (r.risk_level, r.gender, m.income_bracket)
+"""
+
+DIM_HIGH_WATER_MARKS_SQL = f"""
+SELECT 'dim_members' AS table_name, coalesce(max(source_load_time), TIMESTAMP '1900-01-01 00:00:00')
+         AS high_water_mark FROM ({DIM_MEMBERS_SQL})
+UNION ALL
+SELECT 'dim_transactions', coalesce(max(source_load_time), TIMESTAMP '1900-01-01 00:00:00')
+FROM ({DIM_TRANSACTIONS_SQL})
+"""
+
+ORACLE_SQL.update({
+    "member_profile_true_spend": MEMBER_PROFILE_TRUE_SPEND_SQL,
+    "risk_level_rollup": RISK_LEVEL_ROLLUP_SQL,
+    "dim_high_water_marks": DIM_HIGH_WATER_MARKS_SQL,
+})
