@@ -22,12 +22,31 @@ from carepulse.streaming.landing import BatchLog, ordered_files, run_landing_str
 SEQ_STRIDE = 10000
 
 
-def _file_rows(feeds: FeedSet, feed: str, file_id: int, landed_at) -> DataFrame:
-    """The rows of one landed file, with its landing time."""
-    rows = feeds.feed(feed).where(F.col("file_id") == F.lit(file_id))
+def _file_rows(feeds: FeedSet, feed: str, file_id: int, landed_at, reader=None, file=None) -> DataFrame:
+    """The rows of one landed file, with its landing time.
+
+    By default they come from the stored feed table by ``file_id``; a
+    ``reader`` (for example ``csv_file_reader``) reads the landed file itself.
+    """
+    if reader is not None and file is not None:
+        rows = reader(feed, file)
+    else:
+        rows = feeds.feed(feed).where(F.col("file_id") == F.lit(file_id))
     return rows.select("*", F.lit(landed_at).cast("timestamp").alias("landed_at"))
 
 
+def csv_file_reader(spark: SparkSession):
+    """A reader of landed CSV files at their announced path, bound by position."""
+    from carepulse import schemas
+    from carepulse.sources.feeds import csv_scan
+
+    def read(feed: str, file) -> DataFrame:
+        rows = csv_scan(spark, file["file_path"], schemas.raw_schema(feed))
+        return rows.select("*", F.lit(int(file["file_id"])).cast("long").alias("file_id"))
+
+    return read
+
+
 class LandingJob:
     """Common frame of a stream job: logs under ``root``, files in order."""
 
@@ -36,9 +55,10 @@ class LandingJob:
     compact_every = 64
 
     def __init__(self, spark: SparkSession, feeds: FeedSet, notifications: str, root: str,
-                 config: RiskConfig = DEFAULT_CONFIG):
+                 config: RiskConfig = DEFAULT_CONFIG, reader=None):
         self.spark = spark
         self.feeds = feeds
+        self.reader = reader
         self.notifications = notifications
         self.root = root.rstrip("/")
         self.config = config
@@ -62,16 +82,16 @@ class LandingJob:
 
     # Cleaned rows of a file, stamped with its landing time.
     def clean_txns(self, file) -> DataFrame:
-        raw = _file_rows(self.feeds, "transactions", file["file_id"], file["landed_at"])
+        raw = _file_rows(self.feeds, "transactions", file["file_id"], file["landed_at"], self.reader, file)
         return cleaning.clean_transaction_rows(raw, F.col("landed_at"), self.config,
                                                carry=("file_id", "landed_at"))
 
     def clean_visits(self, file) -> DataFrame:
-        raw = _file_rows(self.feeds, "visits", file["file_id"], file["landed_at"])
+        raw = _file_rows(self.feeds, "visits", file["file_id"], file["landed_at"], self.reader, file)
         return cleaning.clean_visit_rows(raw, F.col("landed_at"), self.config, carry=("file_id", "landed_at"))
 
     def clean_members(self, file) -> DataFrame:
-        raw = _file_rows(self.feeds, "members", file["file_id"], file["landed_at"])
+        raw = _file_rows(self.feeds, "members", file["file_id"], file["landed_at"], self.reader, file)
         return cleaning.clean_member_rows(raw, F.col("landed_at"), self.config, carry=("file_id", "landed_at"))
 
 
@@ -251,7 +271,8 @@ class DailySpendStream(LandingJob):
         return self.log("file_marks", FILE_MARKS)
 
     def _raw_counts(self, file, feed: str):
-        raw = self.feeds.feed(feed).where(F.col("file_id") == F.lit(int(file["file_id"])))
+        raw = (self.reader(feed, file) if self.reader is not None
+               else self.feeds.feed(feed).where(F.col("file_id") == F.lit(int(file["file_id"]))))
         kept_cond = F.lit(True)
         if feed != "members":
             date_col = "date" if feed == "visits" else "txn_date"
@@ -334,7 +355,8 @@ class RiskScoreStream(LandingJob):
                                                None, self.config)
 
     def _rows_of(self, feed: str, file) -> DataFrame:
-        return self._dim_rows(feed, _file_rows(self.feeds, feed, file["file_id"], file["landed_at"]))
+        return self._dim_rows(feed, _file_rows(self.feeds, feed, file["file_id"], file["landed_at"],
+                                               self.reader, file))
 
     def _log(self, feed: str) -> BatchLog:
         empty = self.feeds.feed(feed).limit(0).select("*", F.lit(None).cast("timestamp").alias("landed_at"))
