@@ -12,7 +12,7 @@ other ASCII characters one space, no n-gram with a space inside.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -95,6 +95,30 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataF
     to all texts if there are no profiles. The score is 1 for a text whose profile
     equals the language's and 0 for one that shares nothing with it.
     """
+    predict = _predictor(profiles)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("doc_id", pa.int64()), ("lang_pred", pa.string()), ("score", pa.float64())])
+        for batch in batches:
+            found = predict(batch)
+            yield record(schema, batch.column("doc_id"), [x for x, _ in found], [s for _, s in found])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
+
+
+def keep_identified(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
+    """The rows of ``docs`` whose text has a language, with all their columns."""
+    predict = _predictor(profiles)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([lang != UNKNOWN for lang, _ in predict(batch)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
+def _predictor(profiles: dict[str, np.ndarray]) -> Callable[[pa.RecordBatch], list[tuple[str, float]]]:
+    """A function that gives the language and score of each text of a batch."""
     langs = list(profiles)
     known = np.unique(np.concatenate(list(profiles.values()))) if langs else np.zeros(0, np.uint64)
     ranks = np.full((len(known) + 1, len(langs)), -1, np.int64)
@@ -114,16 +138,14 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataF
         best = int(np.argmin(away))
         return langs[best], 1.0 - float(away[best]) / (PROFILE * len(top))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("doc_id", pa.int64()), ("lang_pred", pa.string()), ("score", pa.float64())])
-        for batch in batches:
-            found = []
-            for i, j in pieces(batch):
-                data, offsets = text_bytes(batch.column("text").slice(i, j - i))
-                found += [predict(data[offsets[k]: offsets[k + 1]]) for k in range(j - i)]
-            yield record(schema, batch.column("doc_id"), [x for x, _ in found], [s for _, s in found])
+    def run(batch: pa.RecordBatch) -> list[tuple[str, float]]:
+        found = []
+        for i, j in pieces(batch):
+            data, offsets = text_bytes(batch.column("text").slice(i, j - i))
+            found += [predict(data[offsets[k]: offsets[k + 1]]) for k in range(j - i)]
+        return found
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
+    return run
 
 
 def _has_letter(text: np.ndarray) -> bool:

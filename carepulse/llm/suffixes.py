@@ -14,8 +14,10 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carepulse.llm.repeats import Windows, joined_spans, repeated_spans
 from carepulse.llm.text import read_table, record
@@ -56,6 +58,33 @@ def byte_windows(length: int = LENGTH) -> Windows:
     return Windows("bytes", length, 64 if length >= 128 else 1 << max(0, (length // 2).bit_length() - 1), suffix_ranks)
 
 
+def cut_out(text: bytes, spans: list[int] | None, whole_characters: bool) -> tuple[bytes, int]:
+    """A text without the given spans, and their number; on request without cutting characters apart."""
+    parts, at = [], 0
+    inner = lambda i: whole_characters and i < len(text) and text[i] & 0xC0 == 0x80
+    for a, b in zip(spans[::2], spans[1::2], strict=True) if spans is not None else ():
+        while inner(a):
+            a += 1
+        while inner(b):
+            b -= 1
+        parts.append(text[at:a])
+        at = b
+    return b"".join([*parts, text[at:]]), len(parts)
+
+
+def without_later_copies(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``docs`` (doc_id, text and any columns) with only the first copy of strings of ``length`` bytes.
+
+    Characters stay whole. Rows of which nothing is left go; rows that had no text stay.
+    """
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([t if s is None else cut_out(t.encode(), s, True)[0].decode() for t, s in zip(texts, spans, strict=True)], dtype=object)
+
+    spans = repeated_spans(docs, byte_windows(length), True).select("doc_id", F.col("spans").alias("_later"))
+    return docs.join(spans, "doc_id", "left").withColumn("text", cut("text", "_later")).where("_later is null or text != ''").select(docs.columns)
+
+
 def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, keep_first: bool = True, whole_characters: bool = True) -> DataFrame:
     """Every row of ``docs`` (doc_id, text) without strings of ``length`` bytes that stand elsewhere too.
 
@@ -67,19 +96,11 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, keep_first: boo
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.string()), ("kept_sha256", pa.string())])
-        inner = lambda text, i: i < len(text) and text[i] & 0xC0 == 0x80
         for batch in batches:
             rows = []
             for doc, text, spans in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.large_binary()).to_pylist(), batch.column("spans").to_pylist(), strict=True):
-                text, parts, at, n = text or b"", [], 0, 0
-                for a, b in zip(spans[::2], spans[1::2], strict=True) if spans else ():
-                    while whole_characters and inner(text, a):
-                        a += 1
-                    while whole_characters and inner(text, b):
-                        b -= 1
-                    parts.append(text[at:a])
-                    at, n = b, n + 1
-                kept = b"".join([*parts, text[at:]])
+                text = text or b""
+                kept, n = cut_out(text, spans, whole_characters)
                 rows.append((doc, len(text), len(text) - len(kept), n, kept.decode("utf-8") if whole_characters else None, hashlib.sha256(kept).hexdigest()))
             yield record(schema, *(zip(*rows, strict=True) if rows else [[]] * 6))
 
