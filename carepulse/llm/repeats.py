@@ -24,9 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carepulse.llm.sieves import passes, sieve_of
 from carepulse.llm.text import SPACED, mix, pieces, record, text_bytes, words_of
 
-SIEVE_BITS = 28
 BLOCK = 4 << 20  # bytes of packed strings compared at once
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
 _ODD = 0x9E3779B97F4A7C15
@@ -86,52 +86,16 @@ def _piece(data: np.ndarray, offsets: np.ndarray, w: Windows) -> _Piece | None:
     return _Piece(first, start, end, hashes, least)
 
 
-def _sieve(docs: DataFrame, w: Windows) -> np.ndarray:
-    """A bitmap of the minimisers that stand at two places or more."""
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = 1 << max(0, min(16, (parts - 1).bit_length()))
-    shift = np.uint64(64 - SIEVE_BITS)
-    per = (1 << SIEVE_BITS) // parts
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("part", pa.int32()), ("once", pa.binary()), ("more", pa.binary())])
-        for batch in batches:
-            found = []
-            for i, j in pieces(batch, 1 << 20):
-                p = _piece(*text_bytes(batch.column("text").slice(i, j - i)), w)
-                if p is not None:
-                    pad = np.zeros(w.size - w.short, np.uint64)
-                    top = _sliding(np.maximum, np.concatenate([pad, p.least, pad]), w.size - w.short + 1)
-                    found.append(p.hashes[top == p.hashes])
-            if not found:
-                continue
-            value, count = np.unique(np.concatenate(found), return_counts=True)
-            cut = np.searchsorted(value >> shift, np.arange(parts + 1, dtype=np.uint64) * np.uint64(per))
-            once, more = [], []
-            for a, b in zip(cut[:-1], cut[1:], strict=True):
-                once.append(value[a:b][count[a:b] == 1].tobytes())
-                more.append(value[a:b][count[a:b] > 1].tobytes())
-            yield record(schema, np.arange(parts, dtype=np.int32), once, more)
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by: dict[int, list[np.ndarray]] = {}
-        for batch in batches:
-            for part, once, more in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                twice = np.frombuffer(more, np.uint64)
-                by.setdefault(part, []).extend([np.frombuffer(once, np.uint64), twice, twice])
-        for part, found in by.items():
-            value = np.sort(np.concatenate(found))
-            again = np.unique(value[1:][value[1:] == value[:-1]] >> shift) - np.uint64(part * per)
-            bits = np.zeros(per, bool)
-            bits[again.astype(np.int64)] = True
-            yield record(pa.schema([("part", pa.int32()), ("bits", pa.binary())]), [part], [np.packbits(bits).tobytes()])
-
-    # Sorted pieces of hashes, one row for each part of the bitmap and batch.
-    rows = docs.mapInArrow(scan, "part int, once binary, more binary").repartition(parts, "part").mapInArrow(merge, "part int, bits binary")
-    out = np.zeros((parts, per // 8), np.uint8)
-    for r in rows.toLocalIterator():
-        out[r["part"]] = np.frombuffer(r["bits"], np.uint8)
-    return out.ravel()
+def _minimisers(batch: pa.RecordBatch, w: Windows) -> list[np.ndarray]:
+    """The hashes of all minimisers in a batch, once for each place."""
+    found = []
+    for i, j in pieces(batch, 1 << 20):
+        p = _piece(*text_bytes(batch.column("text").slice(i, j - i)), w)
+        if p is not None:
+            pad = np.zeros(w.size - w.short, np.uint64)
+            top = _sliding(np.maximum, np.concatenate([pad, p.least, pad]), w.size - w.short + 1)
+            found.append(p.hashes[top == p.hashes])
+    return found
 
 
 _STRINGS = "key long, doc_id long, at int, windows int, copies int, string binary"
@@ -139,11 +103,10 @@ _STRINGS = "key long, doc_id long, at int, windows int, copies int, string binar
 
 def _strings(docs: DataFrame, w: Windows) -> DataFrame:
     """The packed strings that passed the sieve; without a string where an equal one of the batch stands for it."""
-    sieve = docs.sparkSession.sparkContext.broadcast(_sieve(docs, w))  # SIEVE_BITS bits, whatever the input
+    sieve = docs.sparkSession.sparkContext.broadcast(sieve_of(docs, lambda batch: _minimisers(batch, w), 2))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("at", pa.int32()), ("windows", pa.int32()), ("copies", pa.int32()), ("string", pa.binary())])
-        bits, shift = sieve.value, np.uint64(64 - SIEVE_BITS)
         for batch in batches:
             owners = batch.column("doc_id").to_numpy()
             same: dict[bytes, list[tuple[int, int]]] = {}
@@ -156,8 +119,7 @@ def _strings(docs: DataFrame, w: Windows) -> DataFrame:
                 begin = np.flatnonzero(np.concatenate([[True], p.least[1:] != p.least[:-1]]))
                 n = np.diff(np.append(begin, len(p.least)))
                 key = p.least[begin]
-                bit = (key >> shift).astype(np.int64)
-                passed = (key != 0) & ((bits[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1)
+                passed = (key != 0) & passes(sieve.value, key)
                 begin, n, key = begin[passed], n[passed], key[passed].view(np.int64)
                 row = np.searchsorted(p.first, begin, "right") - 1
                 last = begin + n + w.size - 1

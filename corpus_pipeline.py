@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from carepulse.llm import benchmarks, languages, near_copies, packing, suffixes
 from carepulse.llm.scratch import stored
+from carepulse.llm.sieves import without
 from carepulse.llm.text import read_table
 
 
@@ -26,7 +27,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of each group that shares four fifths of its five-word shingles."""
     groups = near_copies.near_copy_groups(docs, near_copies.Similarity(5, 80, 100))
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return without(docs, stored(groups.where("doc_id != component_id").select("doc_id"), "copies"))
 
 
 def first_of_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def first_of_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: st
 def free_of_test_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents of which benchmark items make up less than one word in twenty."""
     found = benchmarks.contamination(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, stored(found.where("contaminated").select("doc_id"), "contaminated"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
