@@ -39,6 +39,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?", help="folder holding the feed tables")
     parser.add_argument("output", nargs="?", help="where to write the result as Parquet")
     parser.add_argument("--work-dir", help="shared folder for intermediate outputs")
+    parser.add_argument("--root", help="folder where the daily job's tables live from run to run")
+    parser.add_argument("--run-ts", help="run time of the daily job, yyyy-MM-dd HH:mm:ss")
     args = parser.parse_args(argv)
 
     registry = available_jobs()
@@ -61,7 +63,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.work_dir:
         spark.conf.set(WORK_DIR_CONF, args.work_dir)
         spark.sparkContext.setCheckpointDir(f"{args.work_dir.rstrip('/')}/checkpoints")
-    registry[args.job](spark, args.data_dir).write.mode("errorifexists").parquet(args.output)
+    given = {k: v for k, v in (("root", args.root), ("run_ts", args.run_ts)) if v}
+    registry[args.job](spark, args.data_dir, **given).write.mode("errorifexists").parquet(args.output)
     return 0
 
 

@@ -1,6 +1,6 @@
 """Approximate summaries and sampling that stay cheap at any size.
 
-Distinct counts use HyperLogLog++ sketches, quantiles the Greenwald-Khanna
+Distinct counts use HyperLogLog sketches, quantiles the Greenwald-Khanna
 summaries behind ``percentile_approx``; both merge partial sketches on the
 map side, so memory per task is fixed whatever the group size.
 """
@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 
 from carepulse.functions import casts as C
 
-# Relative standard error of the distinct-count sketches.
-DISTINCT_RSD = 0.01
-# Below this estimate a month's distinct count is recounted exactly.
-EXACT_BELOW = 1000
+# Registers of a distinct-count sketch, as a power of two: a standard error of 0.8 %.
+SKETCH_BITS = 14
 # Rank accuracy of the quantile summaries (rank error at most 1/accuracy).
 QUANTILE_ACCURACY = 10000
 
@@ -27,18 +25,12 @@ def _finite(c: str) -> F.Column:
 def approx_distinct_members_monthly(txns: DataFrame, visits: DataFrame) -> DataFrame:
     """Estimated distinct paying and visiting members per calendar month.
 
-    Months whose estimate is small are recounted exactly; the exact pass
-    only keeps those months' rows, and small months are small by definition.
+    A sketch keeps small sets as they are, so small months come out exact.
     """
     def per_month(df: DataFrame, date_col: str, name: str) -> DataFrame:
-        m = df.select(F.year(date_col).alias("year"), F.month(date_col).alias("month"), "member_id")
-        est = m.groupBy("year", "month").agg(
-            F.approx_count_distinct("member_id", DISTINCT_RSD).cast("double").alias("est"))
-        small = est.where(F.col("est") < EXACT_BELOW).select("year", "month")
-        exact = (m.join(small, ["year", "month"], "left_semi")
-                 .groupBy("year", "month").agg(F.countDistinct("member_id").cast("double").alias("exact")))
-        return (est.join(exact, ["year", "month"], "left")
-                .select("year", "month", F.coalesce("exact", "est").alias(name)))
+        sketch = F.hll_sketch_agg("member_id", SKETCH_BITS)
+        return (df.groupBy(F.year(date_col).alias("year"), F.month(date_col).alias("month"))
+                .agg(F.hll_sketch_estimate(sketch).cast("double").alias(name)))
 
     p = per_month(txns, "txn_date", "payers_est")
     v = per_month(visits, "visit_date", "visitors_est")

@@ -3,9 +3,7 @@
 Members sharing a normalised name and either a join date or a city are
 linked; clusters are the connected groups of these links. Each matching
 group contributes a *star* of edges to its smallest id, never all pairs, so
-the edge count is linear in the members. Components are then found by
-iterated min-label propagation, checkpointing each round to keep the plan
-short.
+the edge count is linear in the members.
 """
 
 from __future__ import annotations
@@ -13,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carepulse.operators.components import connected_components
+
 
 def normalized_name(c: str = "name") -> F.Column:
     """Outer white space removed, inner runs made one space, case-folded."""
@@ -21,7 +21,7 @@ def normalized_name(c: str = "name") -> F.Column:
 
 
 def link_edges(members: DataFrame) -> DataFrame:
-    """Undirected edges (src, dst) from each matching group to its smallest id."""
+    """Edges (src, dst) from each matching group to its smallest id."""
     m = members.select("member_id", normalized_name().alias("nname"), "join_date",
                        F.lower(F.col("city")).alias("ncity"))
     m = m.where(F.col("member_id").isNotNull() & F.col("nname").isNotNull() & (F.col("nname") != ""))
@@ -33,28 +33,7 @@ def link_edges(members: DataFrame) -> DataFrame:
         stars.append(g.join(hub, ["nname", key], "inner")
                      .where(F.col("member_id") != F.col("hub"))
                      .select(F.col("member_id").alias("src"), F.col("hub").alias("dst")))
-    edges = stars[0].unionByName(stars[1])
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return both.distinct()
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
-    """(vertex, component) with the component's smallest vertex id as label."""
-    labels = (edges.select(F.col("src").alias("v")).distinct()
-              .select("v", F.col("v").alias("label"))).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        proposals = (edges.join(labels.withColumnRenamed("v", "dst").withColumnRenamed("label", "l"),
-                                "dst", "inner")
-                     .groupBy(F.col("src").alias("v")).agg(F.min("l").alias("proposed")))
-        new = (labels.join(proposals, "v", "left")
-               .select("v", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                       (F.coalesce(F.col("proposed"), F.col("label")) < F.col("label")).alias("changed")))
-        new = new.checkpoint(eager=True)
-        changed = new.where("changed").limit(1).count()
-        labels = new.select("v", "label")
-        if changed == 0:
-            break
-    return labels
+    return stars[0].unionByName(stars[1]).distinct()
 
 
 def member_identity_clusters(members: DataFrame) -> DataFrame:

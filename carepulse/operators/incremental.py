@@ -47,25 +47,15 @@ def incremental_filter(source: DataFrame, mark, col: str = "load_time") -> DataF
     return source.where(F.col(col) > F.lit(mark))
 
 
-# Batches with at most this many keys are broadcast to the anti join.
-BROADCAST_KEY_LIMIT = 2_000_000
-
-
-def merge_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
-                 broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+def merge_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Overwrite target rows whose key is in the batch and insert the rest.
 
     The batch must hold one row per key. NULL keys never match, and no
     target row is deleted unless the batch replaces it. A daily batch is
-    usually far smaller than the table: its keys are counted first and, when
-    there are at most ``broadcast_limit`` of them, broadcast, so the table is
-    filtered where it lies instead of being shuffled; a bigger batch takes the
-    shuffle join.
+    usually far smaller than the table: adaptive execution broadcasts its keys
+    when it measures them as small, and shuffles both sides otherwise.
     """
-    batch_keys = batch.select(*keys).distinct()
-    if batch_keys.count() <= broadcast_limit:
-        batch_keys = F.broadcast(batch_keys)
-    kept = target.join(batch_keys, list(keys), "left_anti")
+    kept = target.join(batch.select(*keys).distinct(), list(keys), "left_anti")
     return kept.unionByName(batch.select(*target.columns))
 
 
@@ -76,25 +66,31 @@ def latest_per_key(batch: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def incremental_refresh(target: VersionedDataset, batch: DataFrame, keys: Sequence[str],
-                        order: Sequence[str], ts_col: str = "source_load_time",
-                        landing: Sequence[str] = ("landed_at", "file_id")) -> bool:
-    """Build the target if absent, else merge rows newer than its mark.
-
-    ``batch`` carries the dimension columns in ``order`` plus the landing
-    columns; rows with a NULL key are left out. Returns True when a new
-    version was committed, False when nothing was newer.
+                        order: Sequence[str], landing: Sequence[str] = ("landed_at", "file_id")) -> bool:
+    """Build the target if absent, else merge the rows of files landed since.
+
+    ``batch`` carries the table's columns, ``order``, and the ``landing`` columns.
+    The target keeps the latter with each row, and the greatest of them is its
+    mark: a file that lands later on a day already merged is still newer. Rows
+    with a NULL key are left out. Returns True when a new version was
+    committed, False when nothing was newer.
     """
     batch = batch.where(F.col(keys[0]).isNotNull()) if len(keys) == 1 else batch
+    columns = [*landing, *order]
     current = target.read()
     if current is None:
-        target.publish(latest_per_key(batch, keys, order, landing))
+        target.publish(latest_per_key(batch, keys, columns, ()))
         return True
-    mark = high_water_value(current, ts_col)
-    fresh = incremental_filter(batch, mark, ts_col)
-    if fresh.isEmpty():
+    mark = current.agg(F.max(F.struct(*landing)).alias("m")).first()["m"]
+    if mark is not None:
+        newer, same = F.lit(False), F.lit(True)
+        for c in landing:
+            newer = newer | (same & (F.col(c) > F.lit(mark[c])))
+            same = same & (F.col(c) == F.lit(mark[c]))
+        batch = batch.where(newer)
+    if batch.isEmpty():
         return False
-    reduced = latest_per_key(fresh, keys, order, landing)
-    target.publish(merge_upsert(current, reduced, keys))
+    target.publish(merge_upsert(current, latest_per_key(batch, keys, columns, ()), keys))
     return True
 
 

@@ -82,8 +82,7 @@ def _means(assigned: DataFrame, k: int) -> dict[int, list[float]]:
     return {r["segment"]: [r[c] for c in SEGMENT_FEATURES] for r in rows}
 
 
-def kmeans_segments(scores: DataFrame, k: int = 5, seed: int = 11, max_polish: int = 100,
-                    tol: float = 1e-9) -> DataFrame:
+def kmeans_segments(scores: DataFrame, k: int = 5, seed: int = 11, tol: float = 1e-9) -> DataFrame:
     """Cluster members into ``k`` segments on standardised features.
 
     Spark ML's distributed k-means (k-means|| start) finds the clusters;
@@ -98,12 +97,14 @@ def kmeans_segments(scores: DataFrame, k: int = 5, seed: int = 11, max_polish: i
     vec = VectorAssembler(inputCols=list(SEGMENT_FEATURES), outputCol="features").transform(feats)
     model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-6, featuresCol="features").fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
-    for _ in range(max_polish):
+    while True:
         assigned = _assign(feats, centres)
         means = _means(assigned, len(centres))
         if len(means) < len(centres):
             # Re-seed an empty segment at the member farthest from its centre.
             far = assigned.orderBy(F.col("distance").desc(), F.col("member_id")).first()
+            if far is None or far["distance"] <= tol:
+                break  # fewer different members than segments
             empty = min(i for i in range(len(centres)) if i not in means)
             means[empty] = [far[c] for c in SEGMENT_FEATURES]
             centres = [means.get(i, centres[i]) for i in range(len(centres))]

@@ -14,7 +14,7 @@ from carepulse import schemas
 from carepulse.config import DEFAULT_RUN_TS
 from carepulse.functions import casts as C
 from carepulse.functions.scoring import risk_tier, weighted_score
-from carepulse.operators import cleaning, dimensions, quality, rollups, synthetic
+from carepulse.operators import cleaning, dimensions, quality, rollups
 from carepulse.operators.incremental import incremental_filter, merge_upsert, high_water_value
 from carepulse.plans import build
 from carepulse.plans.runs import apply_runs
@@ -37,7 +37,8 @@ def _raw_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw transaction feed as CSV files, then read them back by position."""
     raw = _feeds(spark, data_dir).transactions.drop("file_id")
-    path = sinks.csv_sink(raw, new_run_dir(spark, "csv_scan"))
+    path = new_run_dir(spark, "csv_scan")
+    raw.write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
     return feed_io.csv_scan(spark, path, schemas.raw_schema("transactions"))
 
 
@@ -280,8 +281,8 @@ def merge_upsert_block(spark: SparkSession, data_dir: str) -> DataFrame:
     current = target.read()
     later = incremental_filter(dimensions.run_rows(feeds, "members"), high_water_value(current), "source_load_time")
     batch = dimensions.latest_per_key(later.where(F.col("member_id").isNotNull()), ["member_id"],
-                                      dimensions.DIM_MEMBERS)
-    return merge_upsert(current, batch, ["member_id"])
+                                      [*dimensions.LANDING, *dimensions.DIM_MEMBERS], ())
+    return merge_upsert(current, batch, ["member_id"]).select(*dimensions.DIM_MEMBERS)
 
 
 def incremental_refresh_block(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,7 +290,7 @@ def incremental_refresh_block(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = _feeds(spark, data_dir)
     target = VersionedDataset(spark, new_run_dir(spark, "incremental_refresh"))
     apply_runs(feeds, "transactions", target, one_merge=False)
-    return target.read()
+    return target.read().select(*dimensions.DIM_TRANSACTIONS)
 
 
 # ---------------------------------------------------------------- checks
@@ -306,28 +307,3 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cast member ids that occur in more than one raw member row, with their counts."""
     rows = cleaning.clean_member_rows(_feeds(spark, data_dir).members, DEFAULT_RUN_TS, carry=())
     return quality.check_unique(rows, "member_id")
-
-
-# ------------------------------------------------------------- generators
-
-def _sizes(spark: SparkSession, data_dir: str) -> tuple[int, int, int]:
-    feeds = _feeds(spark, data_dir)
-    return feeds.members.count(), feeds.visits.count(), feeds.transactions.count()
-
-
-def generate_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seeded members, as many as the stored member feed holds."""
-    n_m, _, _ = _sizes(spark, data_dir)
-    return synthetic.generate_members(spark, n_m)
-
-
-def generate_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seeded visits, as many as the stored visit feed holds."""
-    n_m, n_v, _ = _sizes(spark, data_dir)
-    return synthetic.generate_visits(spark, n_v, n_m)
-
-
-def generate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seeded transactions, as many as the stored transaction feed holds."""
-    n_m, _, n_t = _sizes(spark, data_dir)
-    return synthetic.generate_transactions(spark, n_t, n_m)

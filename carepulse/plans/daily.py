@@ -100,9 +100,14 @@ def daily_risk_run(spark: SparkSession, feeds: FeedSet, root: str, run_ts=DEFAUL
     return scores.select("member_id", "risk_score").join(levels, "member_id", "left")
 
 
-def daily_risk_run_job(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """The daily job over the stored feeds of ``data_dir``, in a fresh job folder."""
+def daily_risk_run_job(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS, root: str | None = None) -> DataFrame:
+    """The daily job over the stored feeds of ``data_dir``.
+
+    A schedule names the same ``root`` every day: its tables live there from run
+    to run, and a stopped run goes on where it was. Without one, the job starts
+    from nothing in a fresh folder.
+    """
     from carepulse.sources.storage import new_run_dir
 
-    return daily_risk_run(spark, FeedSet.from_directory(spark, data_dir), new_run_dir(spark, "daily"), run_ts)
+    return daily_risk_run(spark, FeedSet.from_directory(spark, data_dir), root or new_run_dir(spark, "daily"), run_ts)
 

@@ -264,8 +264,12 @@ def duplicate_visit_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _quarantine(spark: SparkSession, data_dir: str, feed: str, job: str) -> DataFrame:
+    """Write a feed's accepted rows, cleaned, and its quarantined rows; returns the latter."""
     feeds = _feeds(spark, data_dir)
     accepted, quarantined = audits.quarantine_split(feeds.feed(feed), feed)
+    clean = {"members": cleaning.clean_member_rows, "visits": cleaning.clean_visit_rows,
+             "transactions": cleaning.clean_transaction_rows}[feed]
+    _write_counted(clean(accepted, DEFAULT_RUN_TS, carry=("file_id",)), new_run_dir(spark, f"{job}_accepted"), (), f"accepted {feed}")
     path = _write_counted(quarantined, new_run_dir(spark, job), (), f"quarantined {feed}")
     return spark.read.parquet(path)
 
@@ -369,9 +373,24 @@ def risk_score_mart(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -
     return table.read().select(*rollups.RISK_SCORE_COLUMNS)
 
 
-def scores_frame(spark: SparkSession, data_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """The risk score table as written by ``risk_score_mart``."""
-    return risk_score_mart(spark, data_dir, run_ts)
+def risk_score_from_csv(spark: SparkSession, landing_dir: str, manifest_path: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Risk score of every member from folders of delivered CSV files.
+
+    The files are read once, cleaned datasets and the score table are written.
+    """
+    from carepulse.sources.feeds import read_manifest
+
+    feeds = FeedSet.from_csv(spark, landing_dir, read_manifest(spark, manifest_path))
+    root = new_run_dir(spark, "scores_from_csv")
+    for name in ("members", "visits", "transactions"):
+        feeds_path = sinks.parquet_sink(feeds.feed(name), f"{root}/raw/{name}")
+        setattr(feeds, name, spark.read.parquet(feeds_path))
+    members = sinks.parquet_sink(build.cleaned_members(feeds, run_ts), f"{root}/clean_members")
+    sinks.parquet_sink_partitioned(build.cleaned_transactions(feeds, run_ts), f"{root}/clean_transactions")
+    sinks.parquet_sink_partitioned(build.cleaned_visits(feeds, run_ts, spark.read.parquet(members)), f"{root}/clean_visits")
+    table = VersionedDataset(spark, f"{root}/risk_score")
+    table.publish(build.risk_score_mart(feeds, run_ts))
+    return table.read()
 
 
 def visit_rollup_mart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,13 @@ the delivered header or the storage format gives the columns. Each row keeps
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carepulse import schemas
+from carepulse.sources.storage import path_exists
 
 
 def bind_by_position(df: DataFrame, schema: T.StructType, extra: tuple[str, ...] = ("file_id",)) -> DataFrame:
@@ -34,19 +34,24 @@ def bind_by_position(df: DataFrame, schema: T.StructType, extra: tuple[str, ...]
     return df.select(*exprs)
 
 
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, **options) -> DataFrame:
+    """Read CSV files so that quoted empty fields are empty texts, which Spark alone reads as NULL."""
+    empty = "\ufdd0"  # a code point that is no character, so no file holds it
+    rows = spark.read.schema(schema).options(header=True, multiLine=True, emptyValue=empty, **options).csv(path)
+    return rows.withColumns({f.name: F.when(F.col(f.name) == empty, "").otherwise(F.col(f.name))
+                             for f in schema.fields if isinstance(f.dataType, T.StringType)})
+
+
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV files with a header line, binding fields by position.
 
     The header is skipped, not used for names; short lines are padded with
-    NULL, extra fields ignored and unparseable values become NULL.
+    NULL, extra fields ignored and unparseable values become NULL. Quotes
+    inside a field are doubled, and quoted fields may hold line breaks.
+    Nothing between two commas is NULL, a quoted empty field an empty text.
+    Folders named ``file_id=...`` give a file_id column.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("enforceSchema", True)
-        .csv(path)
-    )
+    return read_csv(spark, path, schema, mode="PERMISSIVE", enforceSchema=True, quote='"', escape='"')
 
 
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
@@ -72,26 +77,9 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an under-split scan over the cluster's cores.
-
-    A feed stored as a few large row groups scans in a few tasks, and the
-    per-row cleaning that follows would run on those few cores. When the
-    scan has fewer partitions than the cluster's parallelism, the rows are
-    hash-partitioned on a hash of the whole row, which spreads them evenly,
-    is deterministic on retry and needs no sort; a scan of a big dataset
-    already has more splits than cores and is left alone.
-    """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
-    return df
-
-
 def read_feed_table(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """Read a stored raw feed (Parquet rows with file_id) bound by position."""
-    return spread(bind_by_position(spark.read.parquet(path), schemas.raw_schema(feed)))
+    return bind_by_position(spark.read.parquet(path), schemas.raw_schema(feed))
 
 
 def with_landing(rows: DataFrame, manifest: DataFrame, how: str = "left") -> DataFrame:
@@ -121,20 +109,24 @@ class FeedSet:
         def path(name: str) -> str:
             return f"{data_dir.rstrip('/')}/{name}.parquet"
 
-        fraud = None
-        try:
-            fraud = spark.read.parquet(path(schemas.FRAUD_CASES_TABLE))
-        except Exception:  # the fraud case table is optional for most jobs
-            fraud = None
+        fraud = path(schemas.FRAUD_CASES_TABLE)
         return cls(
             spark=spark,
             members=read_feed_table(spark, path(schemas.FEED_TABLES["members"]), "members"),
             visits=read_feed_table(spark, path(schemas.FEED_TABLES["visits"]), "visits"),
             transactions=read_feed_table(spark, path(schemas.FEED_TABLES["transactions"]), "transactions"),
             manifest=read_manifest(spark, path(schemas.MANIFEST_TABLE)),
-            fraud_cases=fraud,
+            # The fraud case table is optional for most jobs.
+            fraud_cases=spark.read.parquet(fraud) if path_exists(spark, fraud) else None,
         )
 
+    @classmethod
+    def from_csv(cls, spark: SparkSession, landing_dir: str, manifest: DataFrame) -> "FeedSet":
+        """Read delivered CSV files from ``landing_dir``/<feed>/file_id=<id>/, with their manifest."""
+        feeds = {f: csv_scan(spark, f"{landing_dir.rstrip('/')}/{f}", schemas.raw_schema(f))
+                 .withColumn("file_id", F.col("file_id").cast("long")) for f in schemas.FEED_TABLES}
+        return cls(spark, feeds["members"], feeds["visits"], feeds["transactions"], manifest)
+
     def feed(self, name: str) -> DataFrame:
         return {"members": self.members, "visits": self.visits, "transactions": self.transactions}[name]
 
@@ -150,7 +142,3 @@ class FeedSet:
 
         return FeedSet(self.spark, cut(self.members), cut(self.visits), cut(self.transactions),
                        files, self.fraud_cases)
-
-    @cached_property
-    def file_landing(self) -> DataFrame:
-        return self.manifest.select("file_id", "feed", "landed_at")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carepulse.sources.feeds import read_csv
 from carepulse.sources.storage import VersionedDataset
 
 
@@ -19,11 +20,6 @@ def parquet_sink_partitioned(df: DataFrame, root: str, cols: tuple[str, ...] = (
 
 CSV_OPTIONS = {
     "header": "true",
-    # Quotes inside a field are doubled, as most CSV readers expect.
-    "quote": '"',
-    "escape": '"',
-    # NULL is written as \N, so an empty text stays distinct from a missing one.
-    "nullValue": "\\N",
     # Outer spaces are data (a gender of ' M' stays ' M').
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -47,7 +43,7 @@ def csv_sink(df: DataFrame, root: str) -> str:
 
 def csv_read(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read CSV files written by ``csv_sink`` with a known schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    return read_csv(spark, path, schema, **{k: v for k, v in CSV_OPTIONS.items() if k != "header"})
 
 
 def ensure_layer(spark: SparkSession, layer: str, location: str) -> None:

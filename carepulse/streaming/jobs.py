@@ -2,7 +2,8 @@
 
 Each job processes the announced files in landing order. Files of one
 micro-batch are handled one after another, each under its own sequence
-number (batch id * 10000 + position), which keys every log write. Rows of a
+number, which keys every log write: the batch id in the high bits, the
+position in the low ones. Rows of a
 file carry ``load_time`` = the file's landing time.
 """
 
@@ -19,7 +20,12 @@ from carepulse.operators.cleaning import survivor_pick
 from carepulse.sources.feeds import FeedSet
 from carepulse.streaming.landing import BatchLog, ordered_files, run_landing_stream
 
-SEQ_STRIDE = 10000
+POSITION_BITS = 31
+
+
+def sequence_number(batch_id: int, position: int) -> int:
+    """A number for each file of each batch, ascending; a batch can't list 2^31 files."""
+    return (batch_id << POSITION_BITS) + position
 
 
 def _file_rows(feeds: FeedSet, feed: str, file_id: int, landed_at, reader=None, file=None) -> DataFrame:
@@ -71,7 +77,7 @@ class LandingJob:
 
     def _handler(self, batch: DataFrame, batch_id: int) -> None:
         for pos, file in enumerate(ordered_files(batch)):
-            self.handle_file(batch_id * SEQ_STRIDE + pos, file)
+            self.handle_file(sequence_number(batch_id, pos), file)
 
     def run(self) -> DataFrame:
         run_landing_stream(self.spark, self.notifications, f"{self.root}/_checkpoint", self._handler, self.name)

@@ -87,12 +87,16 @@ def test_removed_visit_leaves_rebuild_but_transaction_stays(spark, sf001):
     assert rebuilt.where(F.col("visit_id") == int(gone_visit)).count() == 0
 
 
-def test_merge_broadcasts_small_batches_only(spark):
-    t = spark.range(1000).selectExpr("id AS k", "'a' AS v")
-    b = spark.createDataFrame([(5, "b"), (2000, "c")], "k long, v string")
-    small = merge_upsert(t, b, ["k"])
-    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString() or \
-        "Broadcast" in small._jdf.queryExecution().optimizedPlan().toString()
-    big = merge_upsert(t, b, ["k"], broadcast_limit=1)
-    assert sorted(tuple(r) for r in big.where("k in (5, 2000)").collect()) == [(5, "b"), (2000, "c")]
-    assert big.count() == small.count() == 1001
+def test_file_landing_later_the_same_day_is_merged(spark, sf0001):
+    feeds = FeedSet.from_directory(spark, sf0001)
+    listed = feeds.manifest.where(F.col("feed") == "transactions").orderBy("landed_at", "file_id").collect()
+    day = dt.datetime(2025, 6, 1, 5)
+    rows = [(r["file_id"], r["feed"], r["file_path"], r["drop_date"], day + dt.timedelta(hours=4 * i), r["header_line"])
+            for i, r in enumerate(listed[:2])]
+    feeds.manifest = spark.createDataFrame(rows, feeds.manifest.schema)
+    once, twice = target(spark), target(spark)
+    apply_runs(feeds, "transactions", once)
+    for cutoff in ("2025-06-01 06:00:00", "2025-06-02 06:00:00"):
+        assert apply_runs(feeds.landed_by(cutoff), "transactions", twice)
+    a, b = once.read(), twice.read().select(*once.read().columns)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
