@@ -26,7 +26,7 @@ from carepulse.operators.ranking import global_positions
 
 SEQUENCE, UNIT, END = 4096, 16, 2
 TOKENIZER = "word_bpe_49k.json"
-KNOWN_WORDS = 400_000  # remembered by a task at once
+KNOWN_WORDS = 250_000  # remembered by a task at once
 _LETTER = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
 _SPLIT = ~_LETTER & (np.arange(256) < 128)
 
@@ -44,9 +44,9 @@ class WordTokens:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.at: dict[int, int] = {}
         self.first, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
@@ -68,7 +68,7 @@ class WordTokens:
         start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
         keys, one, which = np.unique(keys_of(data, start, end, True), return_index=True, return_inverse=True)
         if len(self.at) > KNOWN_WORDS:
-            self._forget()
+            self.forget()
         keys = keys.tolist()
         new = [i for i, k in enumerate(keys) if k not in self.at]
         if new:
@@ -108,6 +108,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE) -> D
                     ids = np.append(ids, np.uint32(END)).astype("<u4")
                     rows += [(owners[k], a, len(part := ids[a: a + sequence]), zlib.crc32(part.tobytes()), len(ids)) for a in range(0, len(ids), sequence)]
             yield record(schema, *(zip(*rows, strict=True) if rows else [[]] * 5))
+        reader.forget()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, ", ".join(f"{n} long" for n in names))
 

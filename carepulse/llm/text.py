@@ -8,6 +8,7 @@ key of its bytes. All of it runs in bounded pieces of the buffer.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -145,10 +146,17 @@ def shingle_keys(key: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def binary_column(chunks: list[bytes]) -> pa.Array:
-    return pa.array(chunks, pa.binary())
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
 
 
 def record(schema: pa.Schema, *columns) -> pa.RecordBatch:
+    """A batch of the given columns.
+
+    Python workers live on between tasks, several to an executor, so memory that
+    is free again goes back to the system here.
+    """
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
     return pa.RecordBatch.from_arrays(
         [c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
