@@ -108,7 +108,6 @@ def token_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE) -> D
                     ids = np.append(ids, np.uint32(END)).astype("<u4")
                     rows += [(owners[k], a, len(part := ids[a: a + sequence]), zlib.crc32(part.tobytes()), len(ids)) for a in range(0, len(ids), sequence)]
             yield record(schema, *(zip(*rows, strict=True) if rows else [[]] * 5))
-        reader.forget()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, ", ".join(f"{n} long" for n in names))
 

@@ -16,6 +16,7 @@ doesn't gather in one bucket.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -173,14 +174,21 @@ def repeated_spans(docs: DataFrame, w: Windows, keep_first: bool = False) -> Dat
             out: list[tuple[int, list[int]]] = []
             places: dict[bytes, list[tuple[int, int]]] = {}
             copies: dict[bytes, int] = {}
-            for _, doc, at, n, count, s in block:
+            buckets: dict[bytes, int] = {}
+            for key, doc, at, n, count, s in block:
                 if s is None:
                     out.append((doc, [at, at + n + w.size - 1]))
                 else:
                     places.setdefault(s, []).append((doc, at))
                     copies[s] = copies.get(s, 0) + count
+                    buckets[s] = key
             for found in places.values():
                 found.sort()
+            if not keep_first:
+                # All windows of a string with copies are repeated; it's compared only if its bucket has others.
+                others = Counter(buckets.values())
+                for s in [s for s, n in copies.items() if n > 1 and others[buckets[s]] == 1]:
+                    out += [(doc, [at, at + _windows_in(s, w) + w.size - 1]) for doc, at in places.pop(s)]
             strings = sorted(places, key=lambda s: places[s][0])
             if strings:
                 rank = w.ranks(strings, w.size)

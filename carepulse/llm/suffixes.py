@@ -26,7 +26,7 @@ LENGTH = 200
 
 
 def _ranked(keys: np.ndarray) -> np.ndarray:
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     new = np.concatenate([[0], keys[order[1:]] != keys[order[:-1]]])
     out = np.empty(len(keys), np.uint64)
     out[order] = np.cumsum(new).astype(np.uint64)
@@ -40,7 +40,7 @@ def suffix_ranks(strings: list[bytes], size: int) -> np.ndarray:
     """
     text = np.frombuffer(b"".join(strings) + bytes(size), np.uint8)
     rank, width = text.astype(np.uint64), 1
-    while width < 4 and 2 * width <= size:
+    while width < 8 and 2 * width <= size:
         rank, width = rank[:-width] << np.uint64(8 * width) | rank[width:], 2 * width
     rank = _ranked(rank)
     while width < size:
