@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions import casts as C
+from carepulse.sources.storage import written
 
 
 def _finite(c: str) -> F.Column:
@@ -200,7 +201,7 @@ def transaction_amount_outliers(txns: DataFrame, min_rows: int = 10, z_limit: fl
              .agg(F.avg("amount").alias("member_mean"), F.stddev_pop("amount").alias("member_sd"),
                   F.count(F.lit(1)).alias("n"))
              .where((F.col("n") >= min_rows) & (F.col("member_sd") > 0)))
-    j = t.join(stats.select("member_id", "member_mean", "member_sd"), "member_id", "inner")
+    j = t.join(written(stats.select("member_id", "member_mean", "member_sd"), "member-amounts"), "member_id", "inner")
     z = (F.col("amount") - F.col("member_mean")) / F.col("member_sd")
     return (j.where(F.abs(F.col("amount") - F.col("member_mean")) > F.lit(z_limit) * F.col("member_sd"))
             .select("txn_id", "member_id", "amount", "member_mean", "member_sd", z.alias("z")))
@@ -277,25 +278,32 @@ def member_visit_surges(visits: DataFrame, trailing_months: int = 6, min_history
     """Member months whose visit count jumps above the member's own recent months.
 
     Visits are first counted per member and calendar month; the window then
-    runs over at most one row per member and month. A month is a surge when
-    its visit count exceeds the mean of the member's previous
-    ``trailing_months`` months with visits by more than ``z_limit`` population
-    deviations (or the mean itself when they were all equal), given at least
-    ``min_history`` such months.
+    runs over at most one row per member and month. The history of a month is
+    the ``trailing_months`` calendar months before it, from the member's first
+    visit on; months without visits count as 0. A month is a surge when its
+    visit count exceeds the history's mean by more than ``z_limit`` population
+    deviations (or times the mean when all months were equal), given a
+    history of at least ``min_history`` months that holds a visit.
     """
     monthly = (visits.where(F.col("visit_date").isNotNull())
                .groupBy("member_id", F.trunc("visit_date", "month").alias("month_start"))
                .agg(F.count(F.lit(1)).alias("visits")))
-    w = (Window.partitionBy("member_id").orderBy("month_start")
-         .rowsBetween(-trailing_months, -1))
+    monthly = monthly.withColumn("at", F.year("month_start") * 12 + F.month("month_start"))
+    by_month = Window.partitionBy("member_id").orderBy("at")
+    recent = by_month.rangeBetween(-trailing_months, -1)
+    first = F.min("at").over(by_month.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    n, total = F.col("history_months"), F.col("total")
     stats = monthly.select(
         "member_id", "month_start", "visits",
-        F.count("visits").over(w).alias("history_months"),
-        F.avg("visits").over(w).alias("trailing_mean"),
-        F.stddev_pop("visits").over(w).alias("trailing_sd"),
-    )
+        F.least(F.lit(trailing_months), F.col("at") - first).cast("long").alias("history_months"),
+        F.sum("visits").over(recent).alias("total"),
+        F.sum(F.col("visits") * F.col("visits")).over(recent).alias("squares"),
+    ).where((n >= min_history) & (total > 0)).withColumns({
+        "trailing_mean": total / n,
+        "trailing_sd": F.sqrt(n * F.col("squares") - total * total) / n,
+    })
     spread = F.when(F.col("trailing_sd") > 0, F.col("trailing_sd")).otherwise(F.col("trailing_mean"))
     z = (F.col("visits") - F.col("trailing_mean")) / spread
-    return (stats.where((F.col("history_months") >= min_history) & (z > z_limit))
+    return (stats.where(z > z_limit)
             .select("member_id", F.year("month_start").alias("year"), F.month("month_start").alias("month"),
                     "visits", "history_months", "trailing_mean", "trailing_sd", z.alias("z")))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from carepulse.config import DEFAULT_CONFIG, RiskConfig
 from carepulse.functions import casts as C
+from carepulse.sources.storage import written
 
 MEMBER_OUTPUT = (
     "member_id", "name", "age", "gender", "city", "join_date", "member_status",
@@ -149,8 +150,7 @@ def enrich_visits(visits: DataFrame, members: DataFrame) -> DataFrame:
     """Add age, gender and income bracket of the visit's member; orphans keep NULLs.
 
     Members hold one row per member id, so no visit is multiplied. No
-    broadcast is forced: the member table grows with the data, and adaptive
-    execution splits a hot member's partition if needed.
+    broadcast is forced, as the member table grows with the data.
     """
     demo = members.where(F.col("member_id").isNotNull()).select(
         "member_id", "age", "gender", "income_bracket")
@@ -160,7 +160,8 @@ def enrich_visits(visits: DataFrame, members: DataFrame) -> DataFrame:
 def clean_visits(raw: DataFrame, members: DataFrame, run_ts, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Cleaned, enriched visits in output column order; repeats stay."""
     rows = clean_visit_rows(raw, run_ts, config, carry=())
-    return enrich_visits(rows, members).select(*VISIT_OUTPUT)
+    demographics = written(members.select("member_id", "age", "gender", "income_bracket"), "demographics")
+    return enrich_visits(rows, demographics).select(*VISIT_OUTPUT)
 
 
 def clean_transactions(raw: DataFrame, run_ts, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:

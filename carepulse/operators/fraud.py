@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.functions import casts as C
+from carepulse.sources.storage import written
 
 # The model's inputs: the watch-word merchant, international and large-amount
 # signals. With about one labelled transaction in a hundred, a model with few
@@ -51,7 +52,7 @@ def transaction_features(txns: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n"), F.sum("is_international").alias("_intl"),
         F.sum("f_watch_substring").alias("_watch"), F.sum("is_large_txn").alias("_large"),
         F.sum("_amt").alias("_sum_amt"))
-    j = t.join(per, "member_id", "left")
+    j = t.join(written(per, "member-totals"), "member_id", "left")
     others = (F.col("_n") - 1).cast("double")
 
     def loo(total: str, own: str) -> F.Column:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.config import DEFAULT_CONFIG, DEFAULT_RUN_TS, RiskConfig
-from carepulse.functions.casts import timestamp_literal
 from carepulse.operators import cleaning, dimensions, rollups
 from carepulse.sources.feeds import FeedSet, with_landing
 
@@ -102,7 +101,3 @@ def member_profile(feeds: FeedSet, run_ts=DEFAULT_RUN_TS, fanout: bool = True,
 
 def member_risk_level(feeds: FeedSet, run_ts=DEFAULT_RUN_TS, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     return rollups.member_risk_level(member_profile(feeds, run_ts, True, config), config)
-
-
-def run_ts_column(run_ts) -> F.Column:
-    return timestamp_literal(run_ts)

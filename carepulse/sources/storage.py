@@ -68,6 +68,18 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/carepulse/{job}/{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    Rows of one very frequent key can be split over several tasks of a join only if
+    the other side comes from storage. So a per-key aggregate is written before its
+    own input is joined to it.
+    """
+    path = f"{new_run_dir(df.sparkSession, 'joins')}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class VersionedDataset:
     """A Parquet dataset replaced atomically by committing numbered versions."""
 

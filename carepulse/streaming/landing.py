@@ -19,7 +19,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -162,12 +162,11 @@ def run_landing_stream(spark: SparkSession, notifications: str, checkpoint: str,
         raise query.exception()
 
 
-def ordered_files(batch: DataFrame) -> list:
-    """The batch's announced files in landing order (a handful of manifest rows)."""
-    return batch.orderBy("landed_at", "file_id").collect()
+def landing_order() -> list[Column]:
+    """Sort order of landed files; of those landed at once, members come first, as activity refers to them."""
+    return [F.col("landed_at"), F.col("feed") != "members", F.col("file_id")]
 
 
-def files_frame(spark: SparkSession, files: list) -> DataFrame:
-    """The batch's files as a small frame with their landing position in the batch."""
-    rows = [(int(r["file_id"]), r["feed"], r["landed_at"], i) for i, r in enumerate(files)]
-    return spark.createDataFrame(rows, "file_id bigint, feed string, landed_at timestamp, pos int")
+def ordered_files(batch: DataFrame) -> list:
+    """The batch's announced files in landing order (a handful of manifest rows)."""
+    return batch.orderBy(*landing_order()).collect()

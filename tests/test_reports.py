@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from carepulse.operators import analytics, approx, identity, matching, segmentation
 from carepulse.plans import build, jobs
@@ -243,11 +244,32 @@ def test_member_visit_surges(visits):
         counts = grp["visits"].tolist()
         months = grp["m"].tolist()
         for i in range(len(counts)):
-            hist = counts[max(0, i - 6):i]
-            if len(hist) < 3:
+            by_month = dict(zip(months, counts))
+            hist = [by_month.get(months[i] - k, 0) for k in range(1, 7) if months[i] - k >= months[0]]
+            if len(hist) < 3 or not sum(hist):
                 continue
             mean, sd = float(np.mean(hist)), float(np.std(hist))
             spread = sd if sd > 0 else mean
             if (counts[i] - mean) / spread > 3.0:
                 want.add((mid, months[i].year, months[i].month))
     assert set(zip(got["member_id"], got["year"], got["month"])) == want
+
+
+def test_payments_of_one_very_active_member_are_split(spark):
+    """Half of the payments belong to one member; several tasks share them in the join to the member's mean."""
+    conf = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        rows = spark.range(0, 200_000, 1, 8).select(
+            F.col("id").alias("txn_id"), F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 1000).alias("member_id"),
+            F.when(F.col("id") == 4, 1e6).otherwise(F.col("id") % 7).cast("double").alias("amount"))
+        got = analytics.transaction_amount_outliers(rows)
+        assert [r["txn_id"] for r in got.collect()] == [4]
+        assert "skew=true" in got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
