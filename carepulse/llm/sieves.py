@@ -9,6 +9,7 @@ the fuller it is, but holds nothing back; exact joins and comparisons follow.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +22,28 @@ SIEVE_BITS = 28
 _SHIFT = np.uint32(32 - SIEVE_BITS)
 
 
+class Sieve:
+    """A bitmap that travels compressed: executors keep it on disk until the session drops it."""
+
+    def __init__(self, bits: np.ndarray):
+        self.packed = pa.compress(bits, codec="zstd", asbytes=True)
+
+    @cached_property
+    def bits(self) -> np.ndarray:
+        return np.frombuffer(pa.decompress(self.packed, (1 << SIEVE_BITS) // 8, codec="zstd"), np.uint8)
+
+
 def _short(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(32)).astype(np.uint32)
 
 
-def passes(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+def passes(sieve: Sieve, hashes: np.ndarray) -> np.ndarray:
     """Which of the 64-bit hashes may be in the sieve."""
     bit = (_short(hashes) >> _SHIFT).astype(np.int64)
-    return (sieve[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
+    return (sieve.bits[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
 
 
-def sieve_of(rows: DataFrame, hashes: Callable[[pa.RecordBatch], list[np.ndarray]], least: int) -> np.ndarray:
+def sieve_of(rows: DataFrame, hashes: Callable[[pa.RecordBatch], list[np.ndarray]], least: int) -> Sieve:
     """The sieve of all hashes that ``hashes`` finds at ``least`` (1 or 2) places in the batches of ``rows``."""
     wanted = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = 1 << max(0, min(16, (wanted - 1).bit_length()))
@@ -67,7 +79,7 @@ def sieve_of(rows: DataFrame, hashes: Callable[[pa.RecordBatch], list[np.ndarray
     out = np.zeros((parts, per // 8), np.uint8)
     for r in found.toLocalIterator():
         out[r["part"]] = np.frombuffer(r["bits"], np.uint8)
-    return out.ravel()
+    return Sieve(out.ravel())
 
 
 def _id_hashes(batch: pa.RecordBatch) -> np.ndarray:
