@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from carepulse.sources.storage import new_run_dir
 
@@ -16,3 +19,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{new_run_dir(df.sparkSession, 'corpus')}/{name}"
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Jobs that run inside hand Python at most ``rows`` texts at once.
+
+    An executor holds a batch several times over, in its own memory and in that of
+    its Python workers, so batches of long texts need not be as large as those of numbers.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, min(rows, int(before)) if int(before) > 0 else rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
