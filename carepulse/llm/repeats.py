@@ -31,6 +31,7 @@ from carepulse.llm.text import SPACED, mix, pieces, record, text_bytes, words_of
 BLOCK = 4 << 20  # bytes of packed strings compared at once
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
 _ODD = 0x9E3779B97F4A7C15
+_STEP = 1 << 17  # bytes hashed at once
 
 
 @dataclass(frozen=True)
@@ -61,6 +62,17 @@ def run_hashes(x: np.ndarray, size: int) -> np.ndarray:
     return mix(x) | np.uint64(1)
 
 
+def window_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every ``size`` consecutive bytes, put together from those of two runs that cover them."""
+    short = 1 << (size.bit_length() - 1)
+    out = np.empty(len(data) - size + 1, np.uint64)
+    for i in range(0, len(out), _STEP):
+        runs = run_hashes(_CODES[data[i: i + _STEP + size - 1]], short)
+        n = len(runs) - size + short
+        out[i: i + n] = runs[:n] * np.uint64(_ODD) + runs[size - short:]
+    return out
+
+
 @dataclass
 class _Piece:
     """Some texts' units, and the least hash of every window in them (0 where none begins)."""
@@ -90,7 +102,7 @@ def _piece(data: np.ndarray, offsets: np.ndarray, w: Windows) -> _Piece | None:
 def _minimisers(batch: pa.RecordBatch, w: Windows) -> list[np.ndarray]:
     """The hashes of all minimisers in a batch, once for each place."""
     found = []
-    for i, j in pieces(batch, 1 << 20):
+    for i, j in pieces(batch, 1 << 18):
         p = _piece(*text_bytes(batch.column("text").slice(i, j - i)), w)
         if p is not None:
             pad = np.zeros(w.size - w.short, np.uint64)
@@ -112,7 +124,7 @@ def _strings(docs: DataFrame, w: Windows) -> DataFrame:
             owners = batch.column("doc_id").to_numpy()
             same: dict[bytes, list[tuple[int, int]]] = {}
             about: dict[bytes, tuple[int, int]] = {}
-            for i, j in pieces(batch, 1 << 20):
+            for i, j in pieces(batch, 1 << 18):
                 data, offsets = text_bytes(batch.column("text").slice(i, j - i))
                 p = _piece(data, offsets, w)
                 if p is None:

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.llm.repeats import Windows, joined_spans, repeated_spans
-from carepulse.llm.text import read_table, record
+from carepulse.llm.repeats import Windows, joined_spans, repeated_spans, window_hashes
+from carepulse.llm.text import edges, read_table, record
 
 LENGTH = 200
 
@@ -36,8 +36,28 @@ def _ranked(keys: np.ndarray) -> np.ndarray:
 def suffix_ranks(strings: list[bytes], size: int) -> np.ndarray:
     """Each position's rank in suffix order by its first ``size`` bytes, where so many follow in its string.
 
-    Prefix doubling: the ranks by 2n bytes come from pairs of ranks by n bytes.
+    Equal strings have equal hashes, so only stretches with a hash that occurs again
+    are put in order. All other positions differ from each other and follow at the end.
     """
+    raw = b"".join(strings)
+    inside, end = np.ones(len(raw) - size + 1, bool), 0
+    for s in strings:
+        end += len(s)
+        inside[end - size + 1: end] = False
+    hashes = window_hashes(np.frombuffer(raw, np.uint8), size)
+    found = np.sort(hashes[inside])
+    twice = np.unique(found[1:][found[1:] == found[:-1]])
+    again = inside.copy()
+    again[inside] = twice[np.minimum(np.searchsorted(twice, hashes[inside]), len(twice) - 1)] == hashes[inside] if len(twice) else False
+    begin, end = edges(again, np.array([0, len(again)]))
+    rank = np.arange(len(raw), len(raw) + len(again), dtype=np.uint64)
+    if len(begin):
+        rank[again] = _suffix_order([raw[i: j + size - 1] for i, j in zip(begin.tolist(), end.tolist(), strict=True)], size)
+    return rank[inside]
+
+
+def _suffix_order(strings: list[bytes], size: int) -> np.ndarray:
+    """The ranks by prefix doubling: those by 2n bytes come from pairs of ranks by n bytes."""
     text = np.frombuffer(b"".join(strings) + bytes(size), np.uint8)
     rank, width = text.astype(np.uint64), 1
     while width < 8 and 2 * width <= size:
