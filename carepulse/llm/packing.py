@@ -61,8 +61,9 @@ class WordTokens:
         """The ids of each text."""
         inside = SPACED.keep[data]
         begins, ends = inside.copy(), inside.copy()
-        begins[1:] &= ~inside[:-1] | (_LETTER[data[:-1]] & _SPLIT[data[1:]])
-        ends[:-1] &= ~inside[1:] | (_LETTER[data[:-1]] & _SPLIT[data[1:]])
+        parted = _LETTER[data[:-1]] & _SPLIT[data[1:]]
+        begins[1:] &= ~inside[:-1] | parted
+        ends[:-1] &= ~inside[1:] | parted
         cuts = offsets[(offsets > 0) & (offsets < len(data))]
         begins[cuts], ends[cuts - 1] = inside[cuts], inside[cuts - 1]
         start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
@@ -70,9 +71,9 @@ class WordTokens:
         if len(self.at) > KNOWN_WORDS:
             self.forget()
         keys = keys.tolist()
+        raw = data.tobytes()
         new = [i for i, k in enumerate(keys) if k not in self.at]
         if new:
-            raw = data.tobytes()
             self._learn([keys[i] for i in new], [raw[start[one[i]]: end[one[i]]].decode("utf-8", "replace") for i in new])
         slot = np.array([self.at[k] for k in keys], np.int64)[which] if keys else np.zeros(0, np.int64)
         size = self.first[slot + 1] - self.first[slot]
@@ -80,10 +81,10 @@ class WordTokens:
         ids = self.ids[np.repeat(self.first[slot] - upto[:-1], size) + np.arange(upto[-1])]
         bounds = upto[np.searchsorted(start, offsets)]
         out = [ids[bounds[i]: bounds[i + 1]] for i in range(len(offsets) - 1)]
-        for i in range(len(out)):
-            text = data[offsets[i]: offsets[i + 1]]
-            if ((text[:-1] == 60) & (text[1:] == 124)).any():
-                out[i] = np.array(self.tokenizer.encode(text.tobytes().decode("utf-8", "replace"), add_special_tokens=False).ids, np.uint32)
+        for i in range(len(out)) if b"<|" in raw else ():
+            text = raw[offsets[i]: offsets[i + 1]]
+            if b"<|" in text:
+                out[i] = np.array(self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids, np.uint32)
         return out
 
 
