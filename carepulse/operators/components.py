@@ -3,7 +3,7 @@
 Every id is tied to ever smaller ids of its group by turns: first its greater
 neighbours go to the smallest one it knows (large star), then its smaller ones do
 (small star). A chain of any length becomes a star in a few rounds, about the
-logarithm of its length, and the work ends when a round changes nothing.
+logarithm of its length, and the work ends when all groups are stars.
 """
 
 from __future__ import annotations
@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every id has at most one smaller neighbour, and that one has none itself."""
+    end = lambda name, up: F.struct(F.col(name).alias("v"), F.lit(up).alias("up"))
+    ids = edges.select(F.explode(F.array(end("src", 1), end("dst", 0))).alias("end")).groupBy("end.v")
+    return ids.agg(F.sum("end.up").alias("up"), F.min("end.up").alias("least")).where("up > 1 or (up = 1 and least = 0)").isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,11 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     e = (edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
          .where("src is not null and dst is not null").distinct().checkpoint())
-    before = None
     loose = e.where("src = dst").select("src", "dst")
     e = e.where("src != dst")
-    while (now := _state(e)) != before:
-        before = now
+    while not _only_stars(e):
         both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         # Read back from storage, so that a join on an id with very many links can be split.
         low = both.groupBy("src").agg(F.min("dst").alias("low")).select("src", F.least("src", "low").alias("low")).checkpoint()

@@ -15,6 +15,12 @@ def test_long_chain_is_one_group(spark):
     assert got == {**{i: 1 for i in range(1, 132)}, 800: 800, 900: 800, 700: 700}
 
 
+def test_stars_loops_and_ids_linked_with_nothing(spark):
+    links = [(5, 1), (6, 1), (6, 1), (4, 4), (7, 3), (3, 7), (None, 2), (9, 8), (10, 9)]
+    got = {r["v"]: r["label"] for r in connected_components(spark.createDataFrame(links, "src long, dst long")).collect()}
+    assert got == {1: 1, 5: 1, 6: 1, 4: 4, 3: 3, 7: 3, 2: 2, 8: 8, 9: 8, 10: 8}
+
+
 def test_no_links_no_groups(spark):
     assert connected_components(spark.createDataFrame([], "src long, dst long")).count() == 0
 
