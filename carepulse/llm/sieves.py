@@ -2,7 +2,7 @@
 
 A sieve holds the hashes that occur at least once, or at least twice, in a table of
 any size. It is built in Spark, one slice of the bitmap in each task, and is
-broadcast: SIEVE_BITS bits, whatever the input. It may let too much through, the more
+broadcast: 2 ** SIEVE_BITS bits, whatever the input. It may let too much through, the more
 the fuller it is, but holds nothing back; exact joins and comparisons follow.
 """
 
@@ -77,7 +77,7 @@ def sieve_of(rows: DataFrame, hashes: Callable[[pa.RecordBatch], list[np.ndarray
 
     found = rows.mapInArrow(scan, "part int, once binary, more binary").repartition(parts, "part").mapInArrow(merge, "part int, bits binary")
     out = np.zeros((parts, per // 8), np.uint8)
-    for r in found.toLocalIterator():
+    for r in found.collect():  # all slices together have 2 ** SIEVE_BITS bits
         out[r["part"]] = np.frombuffer(r["bits"], np.uint8)
     return Sieve(out.ravel())
 
