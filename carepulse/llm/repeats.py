@@ -192,10 +192,12 @@ def repeated_spans(docs: DataFrame, w: Windows, keep_first: bool = False) -> Dat
                     out.append((doc, [at, at + n + w.size - 1]))
                 else:
                     places.setdefault(s, []).append((doc, at))
-                    copies[s] = copies.get(s, 0) + count
+                    copies[s] = max(copies.get(s, 0), count)
                     buckets[s] = key
-            for found in places.values():
-                found.sort()
+            for s, found in places.items():
+                # Rows of one document may come from several batches; a place counts once.
+                places[s] = sorted(set(found))
+                copies[s] = max(copies[s], len(places[s]))
             if not keep_first:
                 # All windows of a string with copies are repeated; it's compared only if its bucket has others.
                 others = Counter(buckets.values())
@@ -203,15 +205,15 @@ def repeated_spans(docs: DataFrame, w: Windows, keep_first: bool = False) -> Dat
                     out += [(doc, [at, at + _windows_in(s, w) + w.size - 1]) for doc, at in places.pop(s)]
             strings = sorted(places, key=lambda s: places[s][0])
             if strings:
-                rank = w.ranks(strings, w.size)
-                _, which = np.unique(rank, return_inverse=True)
+                _, lead, which = np.unique(w.ranks(strings, w.size), return_index=True, return_inverse=True)
                 sizes = np.array([_windows_in(s, w) for s in strings])
                 first = np.concatenate([[0], np.cumsum(sizes)])
-                if keep_first:
-                    again = np.ones(len(rank), bool)
-                    again[np.unique(which, return_index=True)[1]] = False
-                else:
-                    again = np.bincount(which, np.repeat([copies[s] for s in strings], sizes))[which] > 1
+                doc = np.repeat([places[s][0][0] for s in strings], sizes)
+                at = np.arange(len(which)) + np.repeat([places[s][0][1] for s in strings] - first[:-1], sizes)
+                again = (doc != doc[lead][which]) | (at != at[lead][which])
+                if not keep_first:
+                    again |= np.repeat([copies[s] > 1 for s in strings], sizes)
+                    again = np.bincount(which, again)[which] > 0
                 for i, s in enumerate(strings):
                     own = np.concatenate([[False], again[first[i]: first[i + 1]], [False]])
                     if own.any():

@@ -67,6 +67,17 @@ def test_first_copies_stay_and_other_columns_too(docs, no_docs):
     assert suffixes.without_later_copies(no_docs).count() == 0
 
 
+def test_repeated_rows_count_as_one_document_in_any_partition(spark):
+    # Made-up texts; the first one stands twice, its rows in different partitions.
+    texts = [" ".join(f"{name}{i}" for i in range(90)) for name in ("ab", "cd")]
+    rows = [(1, texts[0]), (2, texts[1]), (3, texts[1]), (1, texts[0])]
+    for parts in (1, 4):
+        docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, parts), "doc_id long, text string")
+        assert sorted(map(tuple, suffixes.without_later_copies(docs).collect())) == [(1, texts[0]), (1, texts[0]), (2, texts[1])]
+        for found in (substrings.remove_repeated_words(docs), suffixes.remove_repeated_bytes(docs, keep_first=False)):
+            assert sorted((r["doc_id"], r["n_removed"] > 0) for r in found.collect()) == [(1, False), (1, False), (2, True), (3, True)]
+
+
 @pytest.mark.parametrize("size,num,den", [(3, 90, 100), (5, 80, 100)])
 def test_near_copies_equal_all_pairs(docs, rows, size, num, den):
     sets = {}
