@@ -56,6 +56,26 @@ def test_shuffled_words_are_less_likely(spark):
     assert got[9000]["n_words"] == 0 and got[9000]["mean_log_likelihood"] is None
 
 
+def test_every_text_is_learned_from(spark):
+    # Made-up texts, each a table of its own.
+    for i in range(3):
+        docs = spark.createDataFrame([(i, "one two three four " * 20)], "doc_id long, text string")
+        assert likelihood.train(docs, likelihood.corpus_vocabulary(docs)).outer.any()
+
+
+def test_rarer_words_are_scored_by_their_counts(spark, monkeypatch):
+    monkeypatch.setattr(likelihood, "VOCABULARY", 2)
+    monkeypatch.setattr(likelihood, "GROWTH", 0)
+    monkeypatch.setattr(likelihood, "CLASSES", 6)  # one class for all rarer words
+    times = {"a": 90, "b": 80, "c": 40, "d": 5, "e": 1}
+    docs = spark.createDataFrame([(i, w) for i, (w, n) in enumerate(times.items()) for _ in range(n)], "doc_id long, text string")
+    words = likelihood.corpus_vocabulary(docs)
+    found = likelihood.score_likelihood(docs, words, likelihood.train(docs, words)).collect()
+    assert len(found) == sum(times.values())
+    score = {r["doc_id"]: r["log_likelihood"] for r in found}
+    assert score[2] - score[4] == pytest.approx(np.log(40)) and score[3] - score[4] == pytest.approx(np.log(5))
+
+
 def test_vector_links_equal_all_pairs(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(400, 16))
