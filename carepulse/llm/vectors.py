@@ -1,14 +1,16 @@
 """Near copies among embeddings, found on a robust-pruned neighbour graph.
 
-Equal vectors are one class. Vectors of one label are dealt to clusters, each to
-several near ones, so that the clusters overlap. In each cluster:
+Equal vectors are one class. Every vector is at home in the cluster of its nearest
+centre, and is dealt to all others that can be home to a near copy of it. Clusters with
+very many vectors of one label are cut into blocks, and each pair of blocks is searched
+on its own. In each cluster or pair of blocks:
 
 * a graph is built from overlapping parts. A vertex's candidates are its nearest
   vertices and some random ones; robust pruning drops those that a kept neighbour
   is much nearer to. The parts' adjacency lists are united, edges run both ways;
-* a greedy search goes from the medoid to every vector that has the cluster as its
-  nearest. Whatever it finds within the range is expanded too, until nothing new is;
-* for one vector in a hundred the links found are compared with all there are. Below
+* a greedy search goes from the medoid to every vector at home there. Whatever it finds within the range is expanded too, until nothing new is;
+* for one vector in a hundred the links found are compared with all there are; over
+  its clusters and blocks, these are all links within its label. Below
   the wanted recall, the search starts again with a wider beam;
 * links are verified by their cosine in double precision.
 """
@@ -28,7 +30,8 @@ from carepulse.llm.text import read_table, record
 from carepulse.operators.components import connected_components
 
 COSINE, RECALL = 0.93, 0.98
-CLUSTER, CLUSTERS, OVERLAP = 1500, 2048, 4  # vectors a cluster, most clusters, clusters a vector
+CLUSTER, CLUSTERS = 6000, 2048  # vectors of a label at home in a cluster, most clusters
+BLOCK = 20_000  # vectors of a label searched at once
 SAMPLE = 40_000  # vectors to fit the clusters' centres on, at most about
 PART, DEGREE, RANDOM, ALPHA, BEAM = 2000, 32, 16, 1.2, 32
 
@@ -98,11 +101,11 @@ def build_graph(x: np.ndarray) -> list[np.ndarray]:
     return np.split(pairs % len(x), np.searchsorted(pairs // len(x), np.arange(1, len(x))))
 
 
-def search(x: np.ndarray, graph: list[np.ndarray], start: int, query: int, beam: int, radius: float) -> np.ndarray:
-    """The rows within ``radius`` of row ``query`` that a search from row ``start`` reaches."""
+def search(x: np.ndarray, graph: list[np.ndarray], start: int, query: np.ndarray, beam: int, radius: float) -> np.ndarray:
+    """The rows within ``radius`` of the vector ``query`` that a search from row ``start`` reaches."""
     like = np.full(len(x), -2.0)
     fresh = np.ones(len(x), bool)
-    like[start] = x[start] @ x[query]
+    like[start] = x[start] @ query
     seen = np.array([start])
     while True:
         score = like[seen]
@@ -114,23 +117,23 @@ def search(x: np.ndarray, graph: list[np.ndarray], start: int, query: int, beam:
         fresh[go] = False
         new = np.unique(np.concatenate([graph[i] for i in go]))
         new = new[like[new] == -2.0]
-        like[new] = x[new] @ x[query]
+        like[new] = x[new] @ query
         seen = np.concatenate([seen, new])
 
 
-def link_cluster(x: np.ndarray, queries: np.ndarray, audited: np.ndarray, cosine: float) -> dict[int, np.ndarray]:
-    """For each row in ``queries``, the other rows at ``cosine`` or more."""
+def link_cluster(x: np.ndarray, queries: np.ndarray, audited: np.ndarray, cosine: float) -> list[np.ndarray]:
+    """For each vector in ``queries``, the rows of ``x`` at ``cosine`` or more; ``audited`` are places in ``queries``."""
     graph = build_graph(x)
     start = int((x @ x.sum(axis=0)).argmax())
     beam = BEAM
+    true = {q: np.flatnonzero(x @ queries[q] >= cosine) for q in audited.tolist()}
     while True:
-        found = {int(q): search(x, graph, start, q, beam, cosine - 1e-9) for q in audited}
-        true = {q: np.flatnonzero(x @ x[q] >= cosine) for q in found}
+        found = {q: search(x, graph, start, queries[q], beam, cosine - 1e-9) for q in true}
         if beam >= len(x) or sum(len(np.intersect1d(found[q], true[q])) for q in found) >= RECALL * sum(map(len, true.values())):
             break
         beam *= 2
-    out = {int(q): found[q] if q in found else search(x, graph, start, q, beam, cosine - 1e-9) for q in queries.tolist()}
-    return {q: near[(near != q) & (x[near] @ x[q] >= cosine)] for q, near in out.items()}
+    out = [found[i] if i in found else search(x, graph, start, q, beam, cosine - 1e-9) for i, q in enumerate(queries)]
+    return [near[x[near] @ q >= cosine] for q, near in zip(queries, out, strict=True)]
 
 
 def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
@@ -148,42 +151,66 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         "*", F.xxhash64("label", "embedding").alias("h1"), F.xxhash64(F.lit(1), "embedding", "label").alias("h2"))
     valid = rows.where("embedding is not null")
     classes = stored(valid.groupBy("label", F.size("embedding").alias("width"), "h1", "h2").agg(
-        F.min("vec_id").alias("one"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")), "vectors")
+        F.min("vec_id").alias("one"), F.max(F.col("vec_id") % 100 == 0).alias("audited"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")), "vectors")
     n = classes.count()
     some = classes.where(F.pmod("h1", F.lit(max(1, n // SAMPLE))) == 0).select("width", "embedding").toPandas()
-    k = min(CLUSTERS, -(-n // CLUSTER))
+    largest = classes.groupBy("label", "width").count().agg(F.max("count")).first()[0] or 0
+    k = min(CLUSTERS, -(-largest // CLUSTER))
     centres = {int(w): centres_of(unit_rows(np.stack(g.embedding)), max(1, k)) for w, g in some.groupby("width")}
 
+    apart = {w: np.linalg.norm(c[:, None] - c[None], axis=2) for w, c in centres.items()}
+    reach = (2 - 2 * cosine) ** 0.5 + 1e-9  # between near copies of length 1, at most
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("cluster", pa.int32()), ("home", pa.bool_()), *[(c, pa.int64()) for c in ("one", "copies", "label", "width")], ("embedding", pa.list_(pa.float64()))])
+        """Each vector's clusters, its home first.
+
+        A near copy is no nearer to the vector's home than to its own. So the vector itself is nearer to
+        its home by no more than ``reach`` times the distance of the two centres.
+        """
         for batch in batches:
-            out = []
-            for one, copies, label, width, v in zip(*(batch.column(c).to_pylist() for c in ("one", "copies", "label", "width", "embedding")), strict=True):
+            clusters = []
+            for width, v in zip(batch.column("width").to_pylist(), batch.column("embedding").to_pylist(), strict=True):
                 near = [0]
                 if width in centres:
-                    like = centres[width] @ (np.array(v) / np.linalg.norm(v))
-                    near = np.argsort(-like, kind="stable")[:OVERLAP].tolist()
-                out += [(c, i == 0, one, copies, label, width, v) for i, c in enumerate(near)]
-            yield record(schema, *(zip(*out, strict=True) if out else [[]] * 7))
+                    like = centres[width] @ (np.array(v, float) / np.linalg.norm(np.array(v, float)))
+                    home = int(like.argmax())
+                    near = [home, *(c for c in np.flatnonzero(like[home] - like <= reach * apart[width][home]).tolist() if c != home)]
+                clusters.append(near)
+            yield batch.append_column("clusters", pa.array(clusters, pa.list_(pa.int32())))
+
+    columns = ["one", "audited", "copies", "label", "width", "embedding"]
+    dealt = classes.withColumn("label", F.col("label").cast("long")).withColumn("embedding", F.col("embedding").cast("array<double>")).select(columns).mapInArrow(
+        deal, "one long, audited boolean, copies long, label long, width int, embedding array<double>, clusters array<int>").select(
+        *columns, F.posexplode("clusters").alias("place", "cluster"))
+    sizes = dealt.groupBy("label", "width", "cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    # A pair of blocks (i, j) has the vectors at home in i, whose links to all vectors of j are searched for.
+    pairs = F.expr("""concat(
+        transform(sequence(0, blocks - 1), x -> struct(x as i, block as j, true as target, place = 0 and x = block as query)),
+        transform(filter(sequence(0, blocks - 1), x -> place = 0 and x != block), x -> struct(block as i, x as j, false as target, true as query)))""")
+    blocks = dealt.join(sizes, ["label", "width", "cluster"]).withColumn("block", F.pmod(F.xxhash64("one"), "blocks").cast("int")).select(
+        *columns, "cluster", F.explode(pairs).alias("pair")).select(*columns, "cluster", "pair.*")
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("one", ignore_index=True)
-        x, one, copies = unit_rows(np.stack(rows.embedding)), rows.one.to_numpy(), rows.copies.to_numpy()
-        home = np.flatnonzero(rows.home)
-        found = link_cluster(x, home, home[one[home] % 100 == 0], cosine)
-        group = np.arange(len(x))
-        for q, near in found.items():
-            own = np.unique(group[np.append(near, q)])
-            if len(own) > 1:
-                group[np.isin(group, own)] = own[0]
-        count = np.zeros(len(x), np.int64)
-        count[list(found)] = [copies[near].sum() for near in found.values()]
-        return pd.DataFrame({"one": one, "near": count, "group": one[group], "home": rows.home})
-
-    links = stored(classes.mapInArrow(deal, "cluster int, home boolean, one long, copies long, label long, width long, embedding array<double>")
-                   .groupBy("label", "width", "cluster").applyInPandas(link, "one long, near long, group long, home boolean"), "links")
+        target, query = np.flatnonzero(rows.target), np.flatnonzero(rows["query"])
+        one, copies, group = rows.one.to_numpy(), rows.copies.to_numpy(), np.arange(len(rows))
+        count = np.zeros(len(query), np.int64)
+        if len(target) and len(query):
+            x = unit_rows(np.stack(rows.embedding))
+            for i, near in enumerate(link_cluster(x[target], x[query], np.flatnonzero(rows.audited.to_numpy()[query]), cosine)):
+                near = target[near]
+                near = near[near != query[i]]
+                count[i] = copies[near].sum()
+                own = np.unique(group[np.append(near, query[i])])
+                if len(own) > 1:
+                    group[np.isin(group, own)] = own[0]
+        near = np.zeros(len(rows), np.int64)
+        near[query] = count
+        return pd.DataFrame({"one": one, "near": near, "group": one[group]})
+
+    links = stored(blocks.groupBy("label", "width", "cluster", "i", "j").applyInPandas(link, "one long, near long, group long"), "links")
     groups = connected_components(links.where("one != group").select(F.col("one").alias("src"), F.col("group").alias("dst"))).withColumnRenamed("v", "one").withColumnRenamed("label", "smallest")
-    known = classes.select("h1", "h2", "one", "copies").join(links.where("home").select("one", "near"), "one").join(groups, "one", "left")
+    known = classes.select("h1", "h2", "one", "copies").join(links.groupBy("one").agg(F.sum("near").alias("near")), "one").join(groups, "one", "left")
     found = rows.select("vec_id", F.when(F.col("embedding").isNotNull(), F.col("h1")).alias("h1"), "h2").join(known, ["h1", "h2"], "left")
     component = F.coalesce("smallest", "one", "vec_id")
     return found.select("vec_id", F.coalesce(F.col("near") + F.col("copies") - 1, F.lit(0)).alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))

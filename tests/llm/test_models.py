@@ -90,3 +90,17 @@ def test_vector_links_equal_all_pairs(spark):
     links = np.array([got[i]["n_links"] for i in range(n)])
     assert (links <= want).all() and links.sum() >= 0.97 * want.sum() > 0
     assert all(got[i]["n_links"] == 0 and got[i]["component_id"] == i and got[i]["kept"] for i in range(n, n + 7))
+
+
+@pytest.mark.parametrize("block", [20_000, 150])
+def test_links_of_a_group_that_spreads_over_many_clusters(spark, monkeypatch, block):
+    monkeypatch.setattr(vectors, "CLUSTER", 40)
+    monkeypatch.setattr(vectors, "BLOCK", block, raising=False)
+    rng = np.random.default_rng(6)
+    x = np.vstack([rng.normal(size=16) + rng.normal(0, 0.2, (400, 16)), rng.normal(size=(100, 16))])
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(x)]
+    got = {r["vec_id"]: r for r in vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    unit = vectors.unit_rows(x)
+    want = (unit @ unit.T >= vectors.COSINE).sum(axis=1) - 1
+    links = np.array([got[i]["n_links"] for i in range(len(x))])
+    assert (links <= want).all() and links.sum() >= vectors.RECALL * want.sum() > 10_000
