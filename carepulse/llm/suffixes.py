@@ -1,11 +1,9 @@
-"""Repeated byte strings, found by longest-previous-factor arrays.
-
-Texts are dealt out by minimisers, so that equal strings meet in one bucket. Each
-bucket's texts are put in suffix order, by as many bytes as a string has to have.
-The longest previous factor of a position is the longer match with the nearest
-smaller positions before and after it in that order. Positions that agree on all
-those bytes stay in text order, so such a match is with the neighbour before: from
-the second position on, equal neighbours are later copies.
+"""Repeated byte strings, found in suffix order.
+
+Texts are dealt out by minimisers, so that equal strings meet in one bucket. There,
+stretches with a hash that occurs again are put in suffix order, by as many bytes as
+a string has to have. Positions that agree on all those bytes have one rank, and from
+the second on they are later copies.
 """
 
 from __future__ import annotations
