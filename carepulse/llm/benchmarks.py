@@ -19,11 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carepulse.llm.scratch import stored
+from carepulse.llm.sieves import joined, without
 from carepulse.llm.text import PLAIN_LOWER, edges, pieces, read_table, record, text_bytes, words_of
 
 WINDOW = 13
 #: Text bytes of the test items in one automaton.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 4 << 20  # an automaton takes about a hundred times as much memory
 
 
 class ItemAutomaton:
@@ -120,14 +122,14 @@ def _shards(items: DataFrame) -> list[list[tuple[str, str]]]:
     return [[(r["item_id"], r["text"]) for r in items.where(shard == k).collect()] for k in range(n)]
 
 
-SPANS = "doc_id long, n_words long, spans array<int>, items array<string>"
+SPANS = "doc_id long, same long, n_words long, spans array<int>, items array<string>"
 
 
 def _search(docs: DataFrame, items: list[tuple[str, str]], window: int) -> DataFrame:
     built: list[ItemAutomaton] = []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("spans", pa.list_(pa.int32())), ("items", pa.list_(pa.string()))])
+        schema = pa.schema([("doc_id", pa.int64()), ("same", pa.int64()), ("n_words", pa.int64()), ("spans", pa.list_(pa.int32())), ("items", pa.list_(pa.string()))])
         if not built:
             built.append(ItemAutomaton(items, window))
         for batch in batches:
@@ -141,9 +143,9 @@ def _search(docs: DataFrame, items: list[tuple[str, str]], window: int) -> DataF
                     counts.append(len(keys))
                     places.append(_merged(spans))
                     owners.append(sorted(found))
-            yield record(schema, batch.column("doc_id"), counts, places, owners)
+            yield record(schema, batch.column("doc_id"), batch.column("same"), counts, places, owners)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SPANS)
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("same"), "text").mapInArrow(run, SPANS)
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[int]:
@@ -157,13 +159,8 @@ def _merged(spans: list[tuple[int, int]]) -> list[int]:
     return out
 
 
-def find_test_items(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Where the windows of test items occur in every row of ``docs`` (doc_id, text).
-
-    Returns doc_id, n_words, spans (start, end, start, end, ... in words, from 0,
-    without overlaps) and items (their ids as strings, sorted). Null and empty
-    texts have no words. Items without id or words are never found.
-    """
+def _found(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """As ``find_test_items``, with ``same``, a hash of the text."""
     parts = [_search(docs, shard, window) for shard in _shards(items)]
     if len(parts) == 1:
         return parts[0]
@@ -174,22 +171,75 @@ def find_test_items(docs: DataFrame, items: DataFrame, window: int = WINDOW) ->
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans = [_merged([(s[i], s[i + 1]) for s in each for i in range(0, len(s), 2)]) for each in batch.column("spans").to_pylist()]
-            yield batch.set_column(2, "spans", pa.array(spans, pa.list_(pa.int32())))
+            yield batch.set_column(batch.schema.get_field_index("spans"), "spans", pa.array(spans, pa.list_(pa.int32())))
 
-    return (found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.collect_list("spans").alias("spans"),
-                                        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-            .mapInArrow(merge, SPANS))
+    # Each shard gives one row for every document. Those with equal id and text stay as many as they were.
+    rows = F.array_repeat(F.lit(1), (F.count("*") / len(parts)).cast("int"))
+    return (found.groupBy("doc_id", "same").agg(F.max("n_words").alias("n_words"), F.collect_set("spans").alias("spans"),
+                                                F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"), rows.alias("rows"))
+            .mapInArrow(merge, f"{SPANS}, rows array<int>").withColumn("rows", F.explode("rows")).drop("rows"))
 
 
-def contamination(docs: DataFrame, items: DataFrame, one_in: int = 20) -> DataFrame:
-    """How far every document consists of test items; from one word in ``one_in`` on it is contaminated."""
-    found = find_test_items(docs, items)
+def find_test_items(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Where the windows of test items occur in every row of ``docs`` (doc_id, text).
+
+    Returns doc_id, n_words, spans (start, end, start, end, ... in words, from 0,
+    without overlaps) and items (their ids as strings, sorted). Null and empty
+    texts have no words. Items without id or words are never found. Repeated rows, and
+    different ones with one doc_id, are documents of their own.
+    """
+    return _found(docs, items, window).drop("same")
+
+
+def _with_hits(found: DataFrame, one_in: int) -> DataFrame:
+    """``found`` with the number of words in spans, and whether these are one word in ``one_in`` or more."""
     hit = F.aggregate("spans", F.struct(F.lit(0).cast("long").alias("n"), F.lit(-1).alias("sign")),
                       lambda s, x: F.struct((s["n"] + s["sign"] * x).alias("n"), (-s["sign"]).alias("sign")), lambda s: s["n"])
-    return found.withColumn("n_hit", hit).select(
+    return found.withColumn("n_hit", hit).withColumn("contaminated", (F.col("n_hit") > 0) & (one_in * F.col("n_hit") >= F.col("n_words")))
+
+
+def contamination(docs: DataFrame, items: DataFrame, one_in: int = 20) -> DataFrame:
+    """How far every document consists of test items; from one word in ``one_in`` on it is contaminated."""
+    return _with_hits(find_test_items(docs, items), one_in).select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
-        ((F.col("n_hit") > 0) & (one_in * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"))
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated")
+
+
+def _cut(text: str, spans: list[int], least: int) -> str:
+    """``text`` without the words of all spans that hold ``least`` or more."""
+    data, offsets = text_bytes(pa.array([text]))
+    words = words_of(data, offsets, PLAIN_LOWER)
+    raw, kept, at = data.tobytes(), [], 0
+    for a, b in zip(spans[::2], spans[1::2], strict=True):
+        if b - a >= least:
+            kept.append(raw[at: words.start[a]])
+            at = words.end[b - 1]
+    return b"".join([*kept, raw[at:]]).decode()
+
+
+def without_test_items(docs: DataFrame, items: DataFrame, least: int = WINDOW, one_in: int = 20) -> DataFrame:
+    """``docs`` (doc_id, text, ...) without test items.
+
+    Documents go if one word in ``one_in`` or more stands in windows of items. From the
+    others, passages of ``least`` or more such words in a row are cut out. Only documents
+    with items in them are shuffled. Those without doc_id are kept as they are.
+    """
+    found = stored(_with_hits(_found(docs, items, WINDOW).where("doc_id is not null and size(spans) > 0"), one_in)
+                   .select(F.col("doc_id").alias("id"), "same", "spans", "contaminated").dropDuplicates(["id", "same"]), "test_items")
+    ids = found.select(F.col("id").alias("doc_id")).distinct()
+    # The whole row as one column, so that no name of it can clash.
+    rows = joined(docs, ids).select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("same"), F.struct(*docs.columns).alias("row"))
+    rows = rows.join(found, ["id", "same"], "left").where("contaminated is null or not contaminated").select("row", "spans")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, spans = batch.column("row"), batch.column("spans").to_pylist()
+            texts = pa.array([_cut(t, s, least) if s else t for t, s in zip(row.field("text").to_pylist(), spans, strict=True)], pa.string())
+            fields = [texts if f.name == "text" else row.field(f.name) for f in row.type]
+            yield pa.RecordBatch.from_arrays([pa.StructArray.from_arrays(fields, fields=list(row.type))], ["row"])
+
+    cut = rows.mapInArrow(run, rows.select("row").schema).select("row.*")
+    return without(docs, ids).unionByName(cut)
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,14 +23,19 @@ _SHIFT = np.uint32(32 - SIEVE_BITS)
 
 
 class Sieve:
-    """A bitmap that travels compressed: executors keep it on disk until the session drops it."""
+    """A bitmap in compressed slices, which only the executors unpack."""
 
-    def __init__(self, bits: np.ndarray):
-        self.packed = pa.compress(bits, codec="zstd", asbytes=True)
+    def __init__(self, slices: list[bytes | None]):
+        self.slices = slices
 
     @cached_property
     def bits(self) -> np.ndarray:
-        return np.frombuffer(pa.decompress(self.packed, (1 << SIEVE_BITS) // 8, codec="zstd"), np.uint8)
+        size = (1 << SIEVE_BITS) // 8 // len(self.slices)
+        out = np.zeros((len(self.slices), size), np.uint8)
+        for row, packed in zip(out, self.slices, strict=True):
+            if packed is not None:
+                row[:] = np.frombuffer(pa.decompress(packed, size, codec="zstd"), np.uint8)
+        return out.ravel()
 
 
 def _short(hashes: np.ndarray) -> np.ndarray:
@@ -73,17 +78,18 @@ def sieve_of(rows: DataFrame, hashes: Callable[[pa.RecordBatch], list[np.ndarray
             value = np.sort(np.concatenate(found))
             bits = np.zeros(per, bool)
             bits[(value[1:][value[1:] == value[:-1]] >> _SHIFT).astype(np.int64) - part * per] = True
-            yield record(pa.schema([("part", pa.int32()), ("bits", pa.binary())]), [part], [np.packbits(bits).tobytes()])
+            yield record(pa.schema([("part", pa.int32()), ("bits", pa.binary())]), [part], [pa.compress(np.packbits(bits), codec="zstd", asbytes=True)])
 
     found = rows.mapInArrow(scan, "part int, once binary, more binary").repartition(parts, "part").mapInArrow(merge, "part int, bits binary")
-    out = np.zeros((parts, per // 8), np.uint8)
-    for r in found.collect():  # all slices together have 2 ** SIEVE_BITS bits
-        out[r["part"]] = np.frombuffer(r["bits"], np.uint8)
-    return Sieve(out.ravel())
+    slices: list[bytes | None] = [None] * parts
+    for r in found.collect():  # packed, all slices together hold 2 ** SIEVE_BITS bits at most
+        slices[r["part"]] = bytes(r["bits"])
+    return Sieve(slices)
 
 
 def _id_hashes(batch: pa.RecordBatch) -> np.ndarray:
-    return mix(batch.column("doc_id").cast(pa.int64()).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
+    """Rows without an id get that of a number; exact joins tell them apart."""
+    return mix(batch.column("doc_id").cast(pa.int64()).fill_null(0).to_numpy().view(np.uint64))
 
 
 def _sifted(docs: DataFrame, ids: DataFrame) -> Callable[[bool], DataFrame]:

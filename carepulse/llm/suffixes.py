@@ -99,8 +99,10 @@ def without_later_copies(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([t if s is None else cut_out(t.encode(), s, True)[0].decode() for t, s in zip(texts, spans, strict=True)], dtype=object)
 
-    spans = repeated_spans(docs, byte_windows(length), True).select("doc_id", F.col("spans").alias("_later"))
-    return docs.join(spans, "doc_id", "left").withColumn("text", cut("text", "_later")).where("_later is null or text != ''").select(docs.columns)
+    later = "_" + "_".join(docs.columns)  # a name that no column has
+    spans = repeated_spans(docs, byte_windows(length), True).select("doc_id", F.col("spans").alias(later))
+    rows = docs.join(spans, "doc_id", "left").withColumn("text", cut("text", F.col(f"`{later}`")))
+    return rows.where(F.col(f"`{later}`").isNull() | (F.col("text") != "")).select(docs.columns)
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, keep_first: bool = True, whole_characters: bool = True) -> DataFrame:

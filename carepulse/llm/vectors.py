@@ -12,7 +12,8 @@ on its own. In each cluster or pair of blocks:
 * for one vector in a hundred the links found are compared with all there are; over
   its clusters and blocks, these are all links within its label. Below
   the wanted recall, the search starts again with a wider beam;
-* links are verified by their cosine in double precision.
+* links are verified by their cosine in double precision. Of the two vectors of a link, the
+  one in the lesser cluster, or with the lesser id, has to find it; it counts for both.
 """
 
 from __future__ import annotations
@@ -142,7 +143,8 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     Returns vec_id, n_links, component_id (smallest vec_id reachable by links) and
     kept (whether it is that one). Rows without label or embedding, and embeddings
     that are empty, zero or hold null or non-finite numbers, link with nothing;
-    neither do those of different length.
+    neither do those of different length. Repeated rows are vectors of their own, and
+    link with each other. Labels are whole numbers.
     """
     e = F.col("embedding")
     finite = F.forall(e, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists(e, lambda v: v != 0)
@@ -181,32 +183,32 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     columns = ["one", "audited", "copies", "label", "width", "embedding"]
     dealt = classes.withColumn("label", F.col("label").cast("long")).withColumn("embedding", F.col("embedding").cast("array<double>")).select(columns).mapInArrow(
         deal, "one long, audited boolean, copies long, label long, width int, embedding array<double>, clusters array<int>").select(
-        *columns, F.posexplode("clusters").alias("place", "cluster"))
+        *columns, F.col("clusters")[0].alias("home"), F.explode("clusters").alias("cluster"))
+    columns.append("home")
     sizes = dealt.groupBy("label", "width", "cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     # A pair of blocks (i, j) has the vectors at home in i, whose links to all vectors of j are searched for.
     pairs = F.expr("""concat(
-        transform(sequence(0, blocks - 1), x -> struct(x as i, block as j, true as target, place = 0 and x = block as query)),
-        transform(filter(sequence(0, blocks - 1), x -> place = 0 and x != block), x -> struct(block as i, x as j, false as target, true as query)))""")
+        transform(sequence(0, blocks - 1), x -> struct(x as i, block as j, true as target, home = cluster and x = block as query)),
+        transform(filter(sequence(0, blocks - 1), x -> home = cluster and x != block), x -> struct(block as i, x as j, false as target, true as query)))""")
     blocks = dealt.join(sizes, ["label", "width", "cluster"]).withColumn("block", F.pmod(F.xxhash64("one"), "blocks").cast("int")).select(
         *columns, "cluster", F.explode(pairs).alias("pair")).select(*columns, "cluster", "pair.*")
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("one", ignore_index=True)
         target, query = np.flatnonzero(rows.target), np.flatnonzero(rows["query"])
-        one, copies, group = rows.one.to_numpy(), rows.copies.to_numpy(), np.arange(len(rows))
-        count = np.zeros(len(query), np.int64)
+        one, home, copies, group = rows.one.to_numpy(), rows.home.to_numpy(), rows.copies.to_numpy(), np.arange(len(rows))
+        count = np.zeros(len(rows), np.int64)
         if len(target) and len(query):
             x = unit_rows(np.stack(rows.embedding))
-            for i, near in enumerate(link_cluster(x[target], x[query], np.flatnonzero(rows.audited.to_numpy()[query]), cosine)):
+            for q, near in zip(query, link_cluster(x[target], x[query], np.flatnonzero(rows.audited.to_numpy()[query]), cosine), strict=True):
                 near = target[near]
-                near = near[near != query[i]]
-                count[i] = copies[near].sum()
-                own = np.unique(group[np.append(near, query[i])])
+                near = near[(home[near] > home[q]) | (home[near] == home[q]) & (one[near] > one[q])]
+                count[q] += copies[near].sum()
+                count[near] += copies[q]
+                own = np.unique(group[np.append(near, q)])
                 if len(own) > 1:
                     group[np.isin(group, own)] = own[0]
-        near = np.zeros(len(rows), np.int64)
-        near[query] = count
-        return pd.DataFrame({"one": one, "near": near, "group": one[group]})
+        return pd.DataFrame({"one": one, "near": count, "group": one[group]})
 
     links = stored(blocks.groupBy("label", "width", "cluster", "i", "j").applyInPandas(link, "one long, near long, group long"), "links")
     groups = connected_components(links.where("one != group").select(F.col("one").alias("src"), F.col("group").alias("dst"))).withColumnRenamed("v", "one").withColumnRenamed("label", "smallest")

@@ -104,3 +104,17 @@ def test_links_of_a_group_that_spreads_over_many_clusters(spark, monkeypatch, bl
     want = (unit @ unit.T >= vectors.COSINE).sum(axis=1) - 1
     links = np.array([got[i]["n_links"] for i in range(len(x))])
     assert (links <= want).all() and links.sum() >= vectors.RECALL * want.sum() > 10_000
+
+
+def test_both_ends_of_a_link_count_it(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CLUSTER", 300)
+    monkeypatch.setattr(vectors, "BLOCK", 150)
+    rng = np.random.default_rng(8)
+    x = np.vstack([rng.normal(size=16) + rng.normal(0, 0.29, (60, 16)) for _ in range(15)])
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(x)]
+    got = [r for r in vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()]
+    size = {}
+    for r in got:
+        size[r["component_id"]] = size.get(r["component_id"], 0) + 1
+    assert sum(r["n_links"] for r in got) % 2 == 0
+    assert all((r["n_links"] > 0) == (size[r["component_id"]] > 1) for r in got) and 1 in size.values()

@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from carepulse.llm import benchmarks, languages, licences, near_copies, packing, substrings, suffixes
 
@@ -138,6 +139,30 @@ def test_test_items_are_found(spark, docs, rows, monkeypatch):
         assert {k: (r["n_words"], r["n_hit"], r["n_items"], r["contaminated"]) for k, r in got.items()} == want
 
 
+def test_rows_with_test_items_stay_as_many(spark, monkeypatch):
+    item = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen"
+    table = spark.createDataFrame([("a", item), ("b", "quite another item"), ("c", None), (None, item)], "item_id string, text string")
+    rows = [(1, f"x {item} y"), (1, f"x {item} y"), (1, "plain text"), (None, item), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = []
+    for shard in (benchmarks.SHARD_BYTES, 40):
+        monkeypatch.setattr(benchmarks, "SHARD_BYTES", shard)
+        found.append(sorted(map(str, benchmarks.contamination(docs, table).collect())))
+    assert len(found[0]) == 5 and found[0] == found[1]
+    assert benchmarks.contamination(docs, table.limit(0)).where("contaminated or n_hit > 0").count() == 0
+
+
+def test_test_items_are_cut_out(spark):
+    item = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen"
+    table = spark.createDataFrame([("a", item), ("b", "quite another item")], "item_id string, text string")
+    long = "Wörter — and so on. " * 100
+    rows = [(1, f"{long}({item.upper()}!) {long}", "s"), (2, f"short {item}", "s"), (3, f"{long} quite another item", None), (4, None, "s"), (None, item, "s"), (1, "another text", "t")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, spans string").withColumn("same", F.lit(1))
+    got = benchmarks.without_test_items(docs, table)
+    want = [(1, f"{long}(!) {long}", "s", 1), *((*r, 1) for r in rows[2:])]
+    assert got.columns == docs.columns and sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, want))
+
+
 def test_packed_pieces_hold_every_token_once(docs, rows, no_docs):
     from tokenizers import Tokenizer
 
