@@ -36,9 +36,9 @@ def first_of_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: st
 
 
 def free_of_test_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents of which benchmark items make up less than one word in twenty."""
-    found = benchmarks.contamination(docs, read_table(spark, data_dir, "benchmark"))
-    return without(docs, stored(found.where("contaminated").select("doc_id"), "contaminated"))
+    """Documents of which benchmark items make up less than one word in twenty, without longer passages of them."""
+    kept = benchmarks.without_test_items(docs, read_table(spark, data_dir, "benchmark"))
+    return kept.withColumn("n_chars", F.char_length("text")).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
