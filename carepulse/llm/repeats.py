@@ -11,7 +11,8 @@ size. Only windows that pass it travel. A sieve too full for a corpus lets more
 windows through than need be, but never stops a repeated one.
 
 Equal strings of one batch travel once, so that a text with very many copies
-doesn't gather in one bucket.
+doesn't gather in one bucket. All strings of a batch for one task travel as one
+compressed row, as strings of neighbouring texts have much in common.
 """
 
 from __future__ import annotations
@@ -112,14 +113,38 @@ def _minimisers(batch: pa.RecordBatch, w: Windows) -> list[np.ndarray]:
 
 
 _STRINGS = "key long, doc_id long, at int, windows int, copies int, string binary"
+_ROWS = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("at", pa.int32()), ("windows", pa.int32()), ("copies", pa.int32()), ("string", pa.binary())])
+
+
+def _packed(rows: pa.RecordBatch, parts: int) -> pa.RecordBatch:
+    """One compressed row for each part that has rows, by their key."""
+    part = rows.column("key").to_numpy() % parts
+    order = np.argsort(part, kind="stable")
+    own, start = np.unique(part[order], return_index=True)
+    out = []
+    for some in np.split(order, start[1:]):
+        with pa.BufferOutputStream() as sink:
+            with pa.ipc.new_stream(sink, _ROWS, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(rows.take(pa.array(some)))
+            out.append(sink.getvalue().to_pybytes())
+    return record(pa.schema([("part", pa.int32()), ("rows", pa.binary())]), own.astype(np.int32), out)
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in batch.column("rows"):
+            yield from pa.ipc.open_stream(rows.as_buffer())
 
 
 def _strings(docs: DataFrame, w: Windows) -> DataFrame:
-    """The packed strings that passed the sieve; without a string where an equal one of the batch stands for it."""
+    """The packed strings that passed the sieve, all with one key in one partition.
+
+    Rows have no string where an equal one of the batch stands for it.
+    """
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sieve = docs.sparkSession.sparkContext.broadcast(sieve_of(docs, lambda batch: _minimisers(batch, w), 2))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("at", pa.int32()), ("windows", pa.int32()), ("copies", pa.int32()), ("string", pa.binary())])
         for batch in batches:
             owners = batch.column("doc_id").to_numpy()
             same: dict[bytes, list[tuple[int, int]]] = {}
@@ -149,10 +174,10 @@ def _strings(docs: DataFrame, w: Windows) -> DataFrame:
                 rows.append((k, *places[0], m, len(places), s))
                 rows += [(d, d, at, m, 0, None) for d, at in places[1:]]
             del same, about
-            for i in range(0, len(rows), 20_000):
-                yield record(schema, *zip(*rows[i: i + 20_000], strict=True))
+            for i in range(0, len(rows), 200_000):
+                yield _packed(record(_ROWS, *zip(*rows[i: i + 200_000], strict=True)), parts)
 
-    return docs.mapInArrow(run, _STRINGS)
+    return docs.mapInArrow(run, "part int, rows binary").repartitionById(parts, "part").mapInArrow(_unpacked, _STRINGS)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
@@ -238,7 +263,7 @@ def repeated_spans(docs: DataFrame, w: Windows, keep_first: bool = False) -> Dat
                 merged.append(np.stack([x[new, 0], reach[last]], axis=1).ravel())
             yield batch.set_column(1, "spans", pa.array(merged, pa.list_(pa.int32())))
 
-    found = _strings(docs, w).repartition("key").sortWithinPartitions("key").mapInArrow(judge, "doc_id long, spans array<int>")
+    found = _strings(docs, w).sortWithinPartitions("key").mapInArrow(judge, "doc_id long, spans array<int>")
     return found.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans")).mapInArrow(join_up, "doc_id long, spans array<int>")
 
 
