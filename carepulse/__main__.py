@@ -16,13 +16,13 @@ import argparse
 import inspect
 import sys
 
-from carepulse.plans import blocks, daily, jobs
+from carepulse.plans import blocks, catalog, changes, daily, jobs
 
 
 def available_jobs() -> dict:
     """Every job of the library that takes (spark, data_dir)."""
     found = {}
-    for module in (jobs, blocks):
+    for module in (jobs, blocks, catalog, changes):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue

@@ -6,7 +6,8 @@ risk level and the risk score. Every step's output is committed once per run
 time under the job's root, so a job stopped anywhere and started again with
 the same run time skips what already finished and redoes the rest; merges
 are idempotent through the dimensions' high-water marks and the score
-table's load time. A second run with the same run time changes nothing.
+table's load time. A second run with the same run time changes nothing. Members marked
+as erased under the root are left out of everything that is written.
 """
 
 from __future__ import annotations
@@ -20,13 +21,14 @@ from pyspark.sql import functions as F
 from carepulse.config import DEFAULT_CONFIG, DEFAULT_RUN_TS, RiskConfig
 from carepulse.functions.casts import timestamp_literal
 from carepulse.operators import quality, rollups
+from carepulse.operators.erasure import ErasedMembers
 from carepulse.operators.incremental import merge_upsert
 from carepulse.plans import build
 from carepulse.plans.runs import apply_runs
 from carepulse.sources import sinks
 from carepulse.sources.feeds import FeedSet
 from carepulse.sources.loader import conform_columns
-from carepulse.sources.storage import VersionedDataset, write_once
+from carepulse.sources.storage import write_once
 
 log = logging.getLogger("carepulse")
 
@@ -35,25 +37,43 @@ def _run_key(run_ts) -> str:
     return re.sub(r"[^0-9]", "", str(run_ts))
 
 
+def run_folder(root: str, run_ts) -> str:
+    """Where a run keeps the outputs that it writes once."""
+    return f"{root}/runs/{_run_key(run_ts)}"
+
+
+def stored_tables(root: str, run_ts) -> dict[str, str]:
+    """The folders of the tables that a run leaves: loaded tables, dimensions and marts."""
+    run = run_folder(root, run_ts)
+    return {
+        "members": f"{run}/tables/MEMBERS", "visits": f"{run}/tables/VISITS", "transactions": f"{run}/tables/TRANSACTIONS",
+        "dim_members": f"{root}/core/dim_members", "dim_visits": f"{run}/dim_visits",
+        "dim_transactions": f"{root}/core/dim_transactions",
+        "risk_level": f"{run}/member_risk_level", "risk_score": f"{root}/mart/risk_score",
+    }
+
+
 def daily_risk_run(spark: SparkSession, feeds: FeedSet, root: str, run_ts=DEFAULT_RUN_TS,
                    config: RiskConfig = DEFAULT_CONFIG, layer: str = "carepulse_stg",
-                   report_only: bool = True) -> DataFrame:
+                   report_only: bool = True, all_files: bool = False) -> DataFrame:
     """Run the whole pipeline for ``run_ts``; returns member_id, risk_score, risk_level.
 
+    Only files that had landed by then count, unless ``all_files`` is set.
+
     The quality findings are always written. In report-only mode (the
     default) the builds go on, and rows with a NULL key stay out of the
     dimensions; otherwise a failed check stops the builds that read its
     table before they write anything.
     """
-    feeds = feeds.landed_by(run_ts)
-    run = f"{root}/runs/{_run_key(run_ts)}"
-
-    members_path = write_once(spark, f"{run}/clean_members",
-                              lambda: build.cleaned_members(feeds, run_ts, config))
-    txns_path = write_once(spark, f"{run}/clean_transactions",
-                           lambda: build.cleaned_transactions(feeds, run_ts, config), ("year", "month"))
-    visits_path = write_once(
-        spark, f"{run}/clean_visits",
+    feeds = feeds if all_files else feeds.landed_by(run_ts)
+    run = run_folder(root, run_ts)
+    erased = ErasedMembers(spark, root)
+
+    members_path = erased.write_once(f"{run}/clean_members", lambda: build.cleaned_members(feeds, run_ts, config))
+    txns_path = erased.write_once(f"{run}/clean_transactions",
+                                  lambda: build.cleaned_transactions(feeds, run_ts, config), ("year", "month"))
+    visits_path = erased.write_once(
+        f"{run}/clean_visits",
         lambda: build.cleaned_visits(feeds, run_ts, spark.read.parquet(members_path), config), ("year", "month"))
 
     sinks.ensure_layer(spark, layer, f"{root}/{layer}.db")
@@ -73,20 +93,19 @@ def daily_risk_run(spark: SparkSession, feeds: FeedSet, root: str, run_ts=DEFAUL
     gate = quality.GateResult(spark.read.parquet(findings_path), set() if report_only else failing)
     gate.require("members", "transactions", "visits")
 
-    dim_members = VersionedDataset(spark, f"{root}/core/dim_members")
-    dim_txns = VersionedDataset(spark, f"{root}/core/dim_transactions")
+    dim_members = erased.table(f"{root}/core/dim_members")
+    dim_txns = erased.table(f"{root}/core/dim_transactions")
     apply_runs(feeds, "members", dim_members, config)
     apply_runs(feeds, "transactions", dim_txns, config)
-    dim_visits_path = write_once(spark, f"{run}/dim_visits",
-                                 lambda: build.dim_visits_rebuilt(feeds, run_ts, config))
+    dim_visits_path = erased.write_once(f"{run}/dim_visits", lambda: build.dim_visits_rebuilt(feeds, run_ts, config))
 
-    level_path = write_once(spark, f"{run}/member_risk_level", lambda: rollups.member_risk_level(
+    level_path = erased.write_once(f"{run}/member_risk_level", lambda: rollups.member_risk_level(
         rollups.member_profile(
             build.staging_members(spark.read.parquet(members_path)),
             build.staging_transactions(spark.read.parquet(txns_path)),
             spark.read.parquet(visits_path)), config))
 
-    score_table = VersionedDataset(spark, f"{root}/mart/risk_score")
+    score_table = erased.table(f"{root}/mart/risk_score")
     current = score_table.read()
     applied = (current is not None and current.where(F.col("load_time") >= timestamp_literal(run_ts))
                .limit(1).count() > 0)
