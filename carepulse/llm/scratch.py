@@ -22,16 +22,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 @contextmanager
-def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
-    """Jobs that run inside hand Python at most ``rows`` texts at once.
+def small_batches(spark: SparkSession, rows: int = 1000, size: int = 8 << 20) -> Iterator[None]:
+    """Jobs that run inside hand Python at most ``rows`` texts and about ``size`` bytes at once.
 
     An executor holds a batch several times over, in its own memory and in that of
     its Python workers, so batches of long texts need not be as large as those of numbers.
     """
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, min(rows, int(before)) if int(before) > 0 else rows)
+    wanted = {"spark.sql.execution.arrow.maxRecordsPerBatch": rows, "spark.sql.execution.arrow.maxBytesPerBatch": size}
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    for name, most in wanted.items():
+        now = int(before[name] or 0)
+        spark.conf.set(name, min(most, now) if now > 0 else most)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
