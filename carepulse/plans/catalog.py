@@ -1,7 +1,8 @@
-"""Jobs that hand the pipeline's tables to their users: the layered catalog, and an outside warehouse."""
+"""Jobs that hand the pipeline's tables to their users: the layered catalog, an outside warehouse, an extract for analysts."""
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carepulse.config import DEFAULT_RUN_TS
 from carepulse.operators import rollups
 from carepulse.operators.erasure import ErasedMembers
+from carepulse.operators.privacy import deidentified
 from carepulse.plans import build, daily, jobs
 from carepulse.sources import sinks, warehouse
 from carepulse.sources.feeds import FeedSet
@@ -84,3 +86,11 @@ def load_external_warehouse(spark: SparkSession, data_dir: str, fmt: str = "parq
              "VISITS": jobs.write_clean_visits(feeds, f"{root}/clean/visits", members)}
     tables = {name: conform_columns(spark.read.parquet(path)) for name, path in paths.items()}
     return warehouse.load_tables(spark, tables, fmt, {"path": f"{root}/warehouse"} if options is None else options, write_mode)
+
+
+def deidentified_risk_extract(spark: SparkSession, data_dir: str, secret: bytes | None = None, k: int = 5) -> DataFrame:
+    """Members' risk data under pseudonyms, every combination of age band, gender and city at least ``k`` times.
+
+    Extracts made with one secret share their pseudonyms. Without one, each extract has its own.
+    """
+    return deidentified(jobs.risk_score_mart(spark, data_dir), secret or secrets.token_bytes(32), k)
