@@ -114,6 +114,8 @@ def fraud_scores(txns: DataFrame, cases: DataFrame, folds: int = 5) -> DataFrame
     labels = case_labels(cases)
     data = feats.join(labels, "txn_id", "left").checkpoint(eager=True)
     labelled = data.where(F.col("label").isNotNull())
+    if labelled.isEmpty():  # nothing to learn from
+        return data.select("txn_id", F.lit(0.0).alias("fraud_score"), F.lit(False).alias("labeled"))
     labelled = labelled.join(stratified_folds(labelled, folds), "txn_id", "inner")
     pipe = _pipeline()
     parts = []

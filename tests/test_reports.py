@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from carepulse.operators import analytics, approx, identity, matching, segmentation
+from carepulse.operators import analytics, approx, fraud, identity, matching, segmentation
 from carepulse.plans import build, jobs
 from carepulse.sources.feeds import FeedSet
 
@@ -273,3 +273,10 @@ def test_payments_of_one_very_active_member_are_split(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_fraud_scores_without_decided_cases(spark, sf0001):
+    feeds = FeedSet.from_directory(spark, sf0001)
+    txns = build.dim_transactions(feeds)
+    got = fraud.fraud_scores(txns, feeds.fraud_cases.limit(0)).groupBy("fraud_score", "labeled").count().collect()
+    assert [tuple(r) for r in got] == [(0.0, False, txns.count())]
