@@ -92,8 +92,8 @@ def _score(model, df: DataFrame) -> DataFrame:
     return model.transform(df).select("txn_id", vector_to_array("probability")[1].alias("fraud_score"))
 
 
-def stratified_folds(labelled: DataFrame, folds: int, seed: int = 3) -> DataFrame:
-    """(txn_id, _fold): every fold gets the same share of each label (to within one).
+def stratified_folds(labelled: DataFrame, folds: int, seed: int = 3, key: str = "txn_id") -> DataFrame:
+    """(``key``, _fold): every fold gets the same share of each label (to within one).
 
     Labelled rows are put in a random order inside each label class and
     dealt round-robin to the folds. Equal class shares keep the fold models'
@@ -102,10 +102,10 @@ def stratified_folds(labelled: DataFrame, folds: int, seed: int = 3) -> DataFram
     """
     from carepulse.operators.ranking import global_positions
 
-    keyed = labelled.select("txn_id", "label")
-    order = [F.col("label"), F.xxhash64(F.lit(seed), F.col("txn_id")), F.col("txn_id")]
+    keyed = labelled.select(key, "label")
+    order = [F.col("label"), F.xxhash64(F.lit(seed), F.col(key)), F.col(key)]
     pos = global_positions(keyed, order, "_pos")
-    return pos.select("txn_id", F.pmod(F.col("_pos"), F.lit(folds)).cast("int").alias("_fold"))
+    return pos.select(key, F.pmod(F.col("_pos"), F.lit(folds)).cast("int").alias("_fold"))
 
 
 def fraud_scores(txns: DataFrame, cases: DataFrame, folds: int = 5) -> DataFrame:
