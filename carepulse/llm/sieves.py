@@ -37,6 +37,10 @@ class Sieve:
                 row[:] = np.frombuffer(pa.decompress(packed, size, codec="zstd"), np.uint8)
         return out.ravel()
 
+    def close(self) -> None:
+        """Drop the unpacked bits at the end of a task; a Python worker that waits for another one would keep them."""
+        self.__dict__.pop("bits", None)
+
 
 def _short(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(32)).astype(np.uint32)
@@ -99,6 +103,7 @@ def _sifted(docs: DataFrame, ids: DataFrame) -> Callable[[bool], DataFrame]:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield batch.filter(pa.array(passes(sent.value, _id_hashes(batch)) == inside))
+            sent.value.close()
 
         return docs.mapInArrow(run, docs.schema)
 

@@ -190,3 +190,10 @@ def test_patterns_hold_the_demand():
     assert held == demand
     exact = packing.cutting_stock({64: 200, 128: 100, 192: 50}, 256)  # fills 137.5 sequences
     assert sum(t for _, t in exact) == 138
+
+
+def test_size_bands_of_columns(spark):
+    for how in (near_copies.Similarity(3, 90, 100), near_copies.Similarity(5, 80, 100)):
+        sizes = [*range(1, 400), 10**6, 10**9]
+        rows = spark.createDataFrame([(n,) for n in sizes], "n long").select("n", how.bands_of("n").alias("bands")).collect()
+        assert {r.n: r.bands for r in rows} == {n: how.bands(n) for n in sizes}
