@@ -146,15 +146,15 @@ def clean_members(raw_with_landing: DataFrame, run_ts, config: RiskConfig = DEFA
     return survivor_pick(rows, ["member_id"], MEMBER_OUTPUT)
 
 
-def enrich_visits(visits: DataFrame, members: DataFrame) -> DataFrame:
+def enrich_visits(visits: DataFrame, members: DataFrame, on: Sequence[str] = ("member_id",)) -> DataFrame:
     """Add age, gender and income bracket of the visit's member; orphans keep NULLs.
 
-    Members hold one row per member id, so no visit is multiplied. No
-    broadcast is forced, as the member table grows with the data.
+    Members hold one row per member id, or per combination of the columns ``on``,
+    so no visit is multiplied. No broadcast is forced, as the member table grows
+    with the data.
     """
-    demo = members.where(F.col("member_id").isNotNull()).select(
-        "member_id", "age", "gender", "income_bracket")
-    return visits.join(demo, "member_id", "left")
+    demo = members.where(F.col("member_id").isNotNull()).select(*on, "age", "gender", "income_bracket")
+    return visits.join(demo, list(on), "left")
 
 
 def clean_visits(raw: DataFrame, members: DataFrame, run_ts, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -1,15 +1,19 @@
 """Stream jobs over landing notifications.
 
-Each job processes the announced files in landing order. Files of one
-micro-batch are handled one after another, each under its own sequence
-number, which keys every log write: the batch id in the high bits, the
-position in the low ones. Rows of a
-file carry ``load_time`` = the file's landing time.
+Each job takes in the announced files in landing order. The files of one
+micro-batch are handled together: one read of a feed serves them all, and the
+landing time and file id that every row carries tell which file came first.
+So a long backlog costs a few passes over its rows, not one for each file, and
+the result is that of handling the files one after another. Rows of a file
+carry ``load_time`` = the file's landing time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,27 +22,23 @@ from carepulse.functions import casts as C
 from carepulse.operators import cleaning, dimensions, rollups
 from carepulse.operators.cleaning import survivor_pick
 from carepulse.sources.feeds import FeedSet
+from carepulse.sources.storage import written
 from carepulse.streaming.landing import BatchLog, ordered_files, run_landing_stream
 
 POSITION_BITS = 31
 
 
-def sequence_number(batch_id: int, position: int) -> int:
-    """A number for each file of each batch, ascending; a batch can't list 2^31 files."""
+def sequence_number(batch_id: int, position: int = 0) -> int:
+    """The number that keys the log writes of a batch, ascending, with room for 2^31 positions in each."""
     return (batch_id << POSITION_BITS) + position
 
 
-def _file_rows(feeds: FeedSet, feed: str, file_id: int, landed_at, reader=None, file=None) -> DataFrame:
-    """The rows of one landed file, with its landing time.
+def earliest_first(rows: DataFrame) -> DataFrame:
+    """``rows`` with the columns ``EARLIEST``, which are greatest in the file that landed first."""
+    return rows.withColumns({"_sooner": -F.unix_micros("landed_at"), "_lower_id": -F.col("file_id")})
 
-    By default they come from the stored feed table by ``file_id``; a
-    ``reader`` (for example ``csv_file_reader``) reads the landed file itself.
-    """
-    if reader is not None and file is not None:
-        rows = reader(feed, file)
-    else:
-        rows = feeds.feed(feed).where(F.col("file_id") == F.lit(file_id))
-    return rows.select("*", F.lit(landed_at).cast("timestamp").alias("landed_at"))
+
+EARLIEST = ("_sooner", "_lower_id")
 
 
 def csv_file_reader(spark: SparkSession):
@@ -53,6 +53,10 @@ def csv_file_reader(spark: SparkSession):
     return read
 
 
+def of_feed(files: list[Row], feed: str) -> list[Row]:
+    return [f for f in files if f["feed"] == feed]
+
+
 class LandingJob:
     """Common frame of a stream job: logs under ``root``, files in order."""
 
@@ -72,12 +76,12 @@ class LandingJob:
     def log(self, name: str, schema: T.StructType) -> BatchLog:
         return BatchLog(self.spark, f"{self.root}/{name}", schema)
 
-    def handle_file(self, seq: int, file) -> None:
+    def handle_files(self, seq: int, files: list[Row]) -> None:
+        """Take in the files of a batch, given in landing order."""
         raise NotImplementedError
 
     def _handler(self, batch: DataFrame, batch_id: int) -> None:
-        for pos, file in enumerate(ordered_files(batch)):
-            self.handle_file(sequence_number(batch_id, pos), file)
+        self.handle_files(sequence_number(batch_id), ordered_files(batch))
 
     def run(self) -> DataFrame:
         run_landing_stream(self.spark, self.notifications, f"{self.root}/_checkpoint", self._handler, self.name)
@@ -86,19 +90,30 @@ class LandingJob:
     def result(self) -> DataFrame:
         raise NotImplementedError
 
-    # Cleaned rows of a file, stamped with its landing time.
-    def clean_txns(self, file) -> DataFrame:
-        raw = _file_rows(self.feeds, "transactions", file["file_id"], file["landed_at"], self.reader, file)
-        return cleaning.clean_transaction_rows(raw, F.col("landed_at"), self.config,
-                                               carry=("file_id", "landed_at"))
+    def raw_rows(self, feed: str, files: list[Row]) -> DataFrame:
+        """The rows of a feed's landed files, with their landing times.
 
-    def clean_visits(self, file) -> DataFrame:
-        raw = _file_rows(self.feeds, "visits", file["file_id"], file["landed_at"], self.reader, file)
-        return cleaning.clean_visit_rows(raw, F.col("landed_at"), self.config, carry=("file_id", "landed_at"))
+        By default they come from the stored feed table by ``file_id``; a
+        ``reader`` (for example ``csv_file_reader``) reads the landed files themselves.
+        """
+        files = of_feed(files, feed)
+        if self.reader is not None and files:
+            rows = reduce(DataFrame.unionByName, [self.reader(feed, f) for f in files])
+        else:
+            # Picked first, so that rows of other files are not cleaned before they are left out.
+            rows = self.feeds.feed(feed).where(F.col("file_id").isin([f["file_id"] for f in files]))
+        landed = self.spark.createDataFrame([(f["file_id"], f["landed_at"]) for f in files], "file_id bigint, landed_at timestamp")
+        return rows.join(F.broadcast(landed), "file_id")
+
+    # Cleaned rows of files, stamped with their landing times.
+    def clean_txns(self, files: list[Row]) -> DataFrame:
+        return cleaning.clean_transaction_rows(self.raw_rows("transactions", files), F.col("landed_at"), self.config)
+
+    def clean_visits(self, files: list[Row]) -> DataFrame:
+        return cleaning.clean_visit_rows(self.raw_rows("visits", files), F.col("landed_at"), self.config)
 
-    def clean_members(self, file) -> DataFrame:
-        raw = _file_rows(self.feeds, "members", file["file_id"], file["landed_at"], self.reader, file)
-        return cleaning.clean_member_rows(raw, F.col("landed_at"), self.config, carry=("file_id", "landed_at"))
+    def clean_members(self, files: list[Row]) -> DataFrame:
+        return cleaning.clean_member_rows(self.raw_rows("members", files), F.col("landed_at"), self.config)
 
 
 TXN_OUT = T.StructType([
@@ -120,9 +135,9 @@ class CleanTransactionsStream(LandingJob):
     def out(self) -> BatchLog:
         return self.log("transactions", TXN_OUT)
 
-    def handle_file(self, seq, file):
-        if file["feed"] == "transactions":
-            self.out().append(seq, self.clean_txns(file).select(*cleaning.TRANSACTION_OUTPUT), ("year", "month"))
+    def handle_files(self, seq, files):
+        if of_feed(files, "transactions"):
+            self.out().append(seq, self.clean_txns(files), ("year", "month"))
 
     def result(self):
         return self.out().read().select(*cleaning.TRANSACTION_OUTPUT)
@@ -173,17 +188,30 @@ class CleanVisitsStream(LandingJob):
     def out(self) -> BatchLog:
         return self.log("visits", VISIT_OUT)
 
-    def handle_file(self, seq, file):
-        if file["feed"] == "members":
-            self.members().append(seq, self.clean_members(file))
-        elif file["feed"] == "visits":
-            visits = self.clean_visits(file).drop("landed_at", "file_id")
-            ids = visits.select("member_id").distinct()
-            current = (self.members().read_reduced(seq, latest_member_rows, self.compact_every)
-                       .join(ids, "member_id", "left_semi"))
-            current = survivor_pick(current, ["member_id"], cleaning.MEMBER_OUTPUT)
-            self.out().append(seq, cleaning.enrich_visits(visits, current).select(*cleaning.VISIT_OUTPUT),
-                              ("year", "month"))
+    def _known_members(self, seq: int, visits: DataFrame) -> DataFrame:
+        """For each member and landing time among ``visits``, the member as known by then."""
+        order = ("landed_at", "file_id", *cleaning.MEMBER_OUTPUT)
+        row = F.struct(*order).alias("row")
+        # What earlier batches brought is known to every file of this one.
+        before = (self.members().read_reduced(seq, latest_member_rows, self.compact_every)
+                  .select("member_id", F.lit(None).cast("timestamp").alias("at"), row))
+        new = self.members().read().where((F.col("batch_id") == seq) & F.col("member_id").isNotNull())
+        new = new.select("member_id", F.col("landed_at").alias("at"), row).groupBy("member_id", "at").agg(F.max("row").alias("row"))
+        asked = visits.select("member_id", F.col("landed_at").alias("at")).distinct()
+        versions = before.unionByName(new).withColumn("asked", F.lit(False))
+        both = versions.unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True)
+        # Rows of one landing time see each other, so a member file counts for visits that landed with it.
+        known = both.withColumn("row", F.max("row").over(Window.partitionBy("member_id").orderBy("at")))
+        return known.where("asked").select("member_id", F.col("at").alias("landed_at"),
+                                           *[f"row.{c}" for c in ("age", "gender", "income_bracket")])
+
+    def handle_files(self, seq, files):
+        if of_feed(files, "members"):
+            self.members().append(seq, self.clean_members(files))
+        if of_feed(files, "visits") and not self.out().committed(seq):
+            visits = self.clean_visits(files)
+            known = self._known_members(seq, visits)
+            self.out().append(seq, cleaning.enrich_visits(visits, known, ("member_id", "landed_at")), ("year", "month"))
 
     def result(self):
         return self.out().read().select(*cleaning.VISIT_OUTPUT)
@@ -197,11 +225,11 @@ class DedupeTransactionsStream(LandingJob):
     def out(self) -> BatchLog:
         return self.log("first_seen", TXN_OUT)
 
-    def handle_file(self, seq, file):
-        if file["feed"] != "transactions":
+    def handle_files(self, seq, files):
+        if not of_feed(files, "transactions") or self.out().committed(seq):
             return
-        rows = self.clean_txns(file).where(F.col("txn_id").isNotNull())
-        firsts = survivor_pick(rows, ["txn_id"], cleaning.TRANSACTION_OUTPUT, landing=())
+        rows = earliest_first(self.clean_txns(files).where(F.col("txn_id").isNotNull()))
+        firsts = survivor_pick(rows, ["txn_id"], cleaning.TRANSACTION_OUTPUT, EARLIEST)
         seen = self.out().read_reduced(seq, distinct_ids("txn_id"), self.compact_every)
         self.out().append(seq, firsts.join(seen, "txn_id", "left_anti"), ("year", "month"))
 
@@ -223,18 +251,17 @@ class LargeTransactionAlertsStream(LandingJob):
     def out(self) -> BatchLog:
         return self.log("alerts", ALERTS)
 
-    def handle_file(self, seq, file):
-        if file["feed"] != "transactions":
+    def handle_files(self, seq, files):
+        if not of_feed(files, "transactions") or self.out().committed(seq):
             return
-        rows = self.clean_txns(file).where(
+        rows = self.clean_txns(files).where(
             F.col("txn_id").isNotNull() & ((F.col("is_large_txn") == 1) | (F.col("merchant_flag") == 1)))
-        per_id = rows.groupBy("txn_id").agg(F.max("is_large_txn").alias("large"),
-                                            F.max("merchant_flag").alias("merchant"))
+        per_file = rows.groupBy("txn_id", "file_id", "landed_at").agg(F.max("is_large_txn").alias("large"),
+                                                                      F.max("merchant_flag").alias("merchant"))
+        first = survivor_pick(earliest_first(per_file), ["txn_id"], per_file.columns, EARLIEST)
         reasons = F.array_compact(F.array(F.when(F.col("large") == 1, F.lit("large")),
                                           F.when(F.col("merchant") == 1, F.lit("merchant"))))
-        alerts = per_id.select("txn_id", F.lit(int(file["file_id"])).cast("long").alias("file_id"),
-                               F.lit(file["landed_at"]).cast("timestamp").alias("alert_time"),
-                               reasons.alias("reasons"))
+        alerts = first.select("txn_id", "file_id", F.col("landed_at").alias("alert_time"), reasons.alias("reasons"))
         seen = self.out().read_reduced(seq, distinct_ids("txn_id"), self.compact_every)
         self.out().append(seq, alerts.join(seen, "txn_id", "left_anti"))
 
@@ -250,6 +277,7 @@ FILE_MARKS = T.StructType([
     T.StructField("file_id", T.LongType()), T.StructField("feed", T.StringType()),
     T.StructField("max_date", T.DateType()), T.StructField("raw_rows", T.LongType()),
     T.StructField("kept_rows", T.LongType()), T.StructField("late_rows", T.LongType()),
+    T.StructField("landed_at", T.TimestampType()),
 ])
 
 
@@ -264,7 +292,7 @@ class DailySpendStream(LandingJob):
 
     Before each transaction file the watermark is the latest payment date of
     the files before it, minus the allowance; rows dated earlier are late and
-    dropped. Daily partial sums of each file are logged and summed at read.
+    dropped. Daily partial sums of each batch are logged and summed at read.
     """
 
     name = "daily_member_spend"
@@ -276,48 +304,53 @@ class DailySpendStream(LandingJob):
     def marks(self) -> BatchLog:
         return self.log("file_marks", FILE_MARKS)
 
-    def _raw_counts(self, file, feed: str):
-        raw = (self.reader(feed, file) if self.reader is not None
-               else self.feeds.feed(feed).where(F.col("file_id") == F.lit(int(file["file_id"]))))
-        kept_cond = F.lit(True)
+    def _per_day(self, feed: str, files: list[Row]) -> DataFrame:
+        """Rows by file, whether cleaning keeps them, and payment date (null unless the amount counts)."""
+        kept, day = F.lit(True), F.lit(None).cast("date")
         if feed != "members":
-            date_col = "date" if feed == "visits" else "txn_date"
-            kept_cond = C.id_cast("member_id").isNotNull() & C.date_cast(date_col).isNotNull()
-        return raw.agg(F.count(F.lit(1)).alias("raw_rows"), F.count_if(kept_cond).alias("kept_rows")).first()
+            date = C.date_cast("date" if feed == "visits" else "txn_date")
+            kept = C.id_cast("member_id").isNotNull() & date.isNotNull()
+        if feed == "transactions":
+            amount = C.amount_cast("amount")
+            day = F.when(kept & amount.isNotNull() & ~F.isnan(amount), date)
+        rows = self.raw_rows(feed, files).select("file_id", kept.alias("kept"), day.alias("day"))
+        return rows.groupBy("file_id", "kept", "day").agg(F.count(F.lit(1)).alias("rows"))
 
-    def handle_file(self, seq, file):
-        feed = file["feed"]
+    def handle_files(self, seq, files):
         if self.marks().committed(seq):
             return
-        counts = self._raw_counts(file, feed)
-        max_date, late = None, 0
-        if feed == "transactions":
-            rows = self.clean_txns(file).where(F.col("amount").isNotNull() & ~F.isnan("amount"))
-            mark = self.marks().read_reduced(seq, latest_transaction_mark, self.compact_every).agg(
-                F.max("max_date").alias("m")).first()["m"]
-            if mark is not None:
-                cutoff = F.date_sub(F.lit(mark), self.allowance_days)
-                is_late = F.col("txn_date") < cutoff
-            else:
-                is_late = F.lit(False)
-            tagged = rows.select("member_id", "txn_date", "amount", is_late.alias("late"))
-            stats = tagged.agg(F.max("txn_date").alias("max_date"), F.count_if("late").alias("late")).first()
-            max_date, late = stats["max_date"], int(stats["late"])
-            kept = tagged.where(~F.col("late")).groupBy("member_id", "txn_date").agg(
+        per_day = written(reduce(DataFrame.unionByName, [self._per_day(feed, files) for feed in sorted({f["feed"] for f in files})]),
+                          "rows_per_day")
+        counts = {r["file_id"]: r for r in per_day.groupBy("file_id").agg(
+            F.sum("rows").alias("raw"), F.sum(F.when(F.col("kept"), F.col("rows")).otherwise(0)).alias("kept"),
+            F.max("day").alias("max_date")).collect()}
+        # A file is judged by the latest payment date of the transaction files before it.
+        last = self.marks().read_reduced(seq, latest_transaction_mark, self.compact_every).agg(F.max("max_date").alias("m")).first()["m"]
+        payments = of_feed(files, "transactions")
+        dates = [counts[f["file_id"]]["max_date"] if f["file_id"] in counts else None for f in payments]
+        marks = accumulate([last, *dates], lambda a, b: max((d for d in (a, b) if d is not None), default=None))
+        cutoffs = F.broadcast(self.spark.createDataFrame([(f["file_id"], m) for f, m in zip(payments, marks)], "file_id bigint, mark date")
+                              .select("file_id", F.date_sub("mark", self.allowance_days).alias("cutoff")))
+        late = {r["file_id"]: r["late"] for r in per_day.join(cutoffs, "file_id").where(F.col("day") < F.col("cutoff"))
+                .groupBy("file_id").agg(F.sum("rows").alias("late")).collect()}
+        if payments:
+            rows = self.clean_txns(files).where(F.col("amount").isNotNull() & ~F.isnan("amount")).join(cutoffs, "file_id")
+            kept = rows.where(F.col("cutoff").isNull() | (F.col("txn_date") >= F.col("cutoff"))).groupBy("member_id", "txn_date").agg(
                 F.sum("amount").alias("spend"), F.count(F.lit(1)).alias("txn_count"))
             self.spend().append(seq, kept)
-        mark_row = [(int(file["file_id"]), feed, max_date, int(counts["raw_rows"]), int(counts["kept_rows"]), late)]
-        self.marks().append(seq, self.spark.createDataFrame(mark_row, FILE_MARKS))
+        none = Row(max_date=None, raw=0, kept=0)
+        found = [(f, counts.get(f["file_id"], none)) for f in files]
+        self.marks().append(seq, self.spark.createDataFrame(
+            [(f["file_id"], f["feed"], c["max_date"], c["raw"], c["kept"], late.get(f["file_id"], 0), f["landed_at"]) for f, c in found],
+            FILE_MARKS).coalesce(1))
 
     def result(self):
         return (self.spend().read().groupBy("member_id", "txn_date")
                 .agg(F.sum("spend").alias("spend"), F.sum("txn_count").cast("long").alias("txn_count")))
 
     def file_metrics(self) -> DataFrame:
-        from pyspark.sql import Window
-
         marks = self.marks().read()
-        w = Window.partitionBy("feed").orderBy("batch_id")
+        w = Window.partitionBy("feed").orderBy("batch_id", "landed_at", "file_id")
         return marks.select(
             "file_id", "feed", F.row_number().over(w).cast("int").alias("arrival_rank"),
             "raw_rows", "kept_rows", (F.col("raw_rows") - F.col("kept_rows")).alias("dropped_rows"),
@@ -341,8 +374,8 @@ SCORE_OUT = T.StructType([
 class RiskScoreStream(LandingJob):
     """Risk scores kept current as member, visit and transaction files land.
 
-    Each file's rows join their feed's log. The members the file touches
-    (its own member ids, plus the previous owners of re-sent visit and
+    The files' rows join their feed's log. The members they touch
+    (their own member ids, plus the previous owners of re-sent visit and
     transaction ids) are re-scored from the latest version of every key, and
     their new rows are appended; the table is the latest row per member.
     Activity that arrives before its member waits in the logs and counts as
@@ -360,10 +393,6 @@ class RiskScoreStream(LandingJob):
         return dimensions.dim_transaction_rows(cleaning.clean_transaction_rows(raw, ts, self.config),
                                                None, self.config)
 
-    def _rows_of(self, feed: str, file) -> DataFrame:
-        return self._dim_rows(feed, _file_rows(self.feeds, feed, file["file_id"], file["landed_at"],
-                                               self.reader, file))
-
     def _log(self, feed: str) -> BatchLog:
         empty = self.feeds.feed(feed).limit(0).select("*", F.lit(None).cast("timestamp").alias("landed_at"))
         sample = self._dim_rows(feed, empty)
@@ -382,36 +411,34 @@ class RiskScoreStream(LandingJob):
         return self._log(feed).read_reduced(before, reduce, self.compact_every)
 
     def _latest(self, feed: str, upto: int, members: DataFrame) -> DataFrame:
-        """Latest version of every key whose versions involve the given members."""
-        key = dimensions.DIM_KEYS[feed]
-        rows = self._state(feed, upto + 1)
-        if feed == "members":
-            rows = rows.join(members, "member_id", "left_semi")
-        else:
-            keys = rows.join(members, "member_id", "left_semi").select(key).distinct()
-            rows = rows.join(keys, key, "left_semi")
-        latest = survivor_pick(rows, [key], dimensions.DIM_COLUMNS[feed])
-        return latest.join(members, "member_id", "left_semi") if feed != "members" else latest
+        """Latest version of every key that belongs to one of the given members."""
+        return self._state(feed, upto + 1).join(members, "member_id", "left_semi").select(*dimensions.DIM_COLUMNS[feed])
 
     def scores(self) -> BatchLog:
         return self.log("scores", SCORE_OUT)
 
-    def handle_file(self, seq, file):
+    def _touched(self, feed: str, seq: int) -> DataFrame:
+        """Members touched by the batch's rows of a feed, with the landing times."""
+        key = dimensions.DIM_KEYS[feed]
+        rows = self._log(feed).read().where(F.col("batch_id") == seq)
+        touched = rows.select("member_id", "landed_at")
+        if feed == "members":
+            return touched
+        resent = rows.groupBy(key).agg(F.max("landed_at").alias("landed_at"))
+        previous = self._state(feed, seq).select(key, "member_id").join(resent, key)
+        return touched.unionByName(previous.select("member_id", "landed_at"))
+
+    def handle_files(self, seq, files):
         if self.scores().committed(seq):
             return
-        feed = file["feed"]
-        key = dimensions.DIM_KEYS[feed]
-        rows = self._rows_of(feed, file)
-        touched = rows.where(F.col("member_id").isNotNull()).select("member_id")
-        if feed != "members":
-            previous = self._state(feed, seq).join(rows.select(key).distinct(), key, "left_semi")
-            touched = touched.unionByName(previous.select("member_id"))
-        self._log(feed).append(seq, rows)
-        touched = touched.where(F.col("member_id").isNotNull()).distinct().checkpoint(eager=True)
-        scored = rollups.risk_score(self._latest("members", seq, touched), self._latest("visits", seq, touched),
-                                    self._latest("transactions", seq, touched),
-                                    F.lit(file["landed_at"]).cast("timestamp"), self.config)
-        self.scores().append(seq, scored.select(*rollups.RISK_SCORE_COLUMNS))
+        feeds = sorted({f["feed"] for f in files})
+        for feed in feeds:
+            self._log(feed).append(seq, self._dim_rows(feed, self.raw_rows(feed, files)))
+        touched = reduce(DataFrame.unionByName, [self._touched(feed, seq) for feed in feeds]).where(F.col("member_id").isNotNull())
+        touched = touched.groupBy("member_id").agg(F.max("landed_at").alias("load_time")).checkpoint(eager=True)
+        scored = rollups.risk_score(*[self._latest(feed, seq, touched) for feed in ("members", "visits", "transactions")],
+                                    F.lit(None).cast("timestamp"), self.config)
+        self.scores().append(seq, scored.drop("load_time").join(touched, "member_id"))
 
     def result(self):
         log = self.scores().read()

@@ -2,8 +2,10 @@
 
 The stream source is the landing manifest: every landed file is announced
 by a notification record (one manifest row), and the file source hands the
-records to the job in landing order, one notification file per micro-batch.
-``foreachBatch`` then reads the announced files' rows and processes them.
+records to the job in landing order. ``foreachBatch`` then reads the announced
+files' rows and processes them. A backlog is taken in by a few micro-batches,
+however many files it holds: each batch reads the job's state, so batches of a
+fixed number of files would cost the square of the backlog.
 
 Exactly-once output and restart-safe state both use ``BatchLog``: an
 append-only folder with one committed sub-folder per micro-batch. A batch's
@@ -24,7 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carepulse.schemas import MANIFEST_SCHEMA
-from carepulse.sources.storage import _fs, path_exists
+from carepulse.sources.storage import _fs, list_dir_names, path_exists
+
+
+# Full micro-batches for the files that wait when a job starts.
+BACKLOG_BATCHES = 4
 
 
 class BatchLog:
@@ -46,7 +52,11 @@ class BatchLog:
         if self.committed(batch_id):
             return
         staging = f"{self.root}/_staging/{batch_id}-{uuid.uuid4().hex[:8]}"
-        writer = df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists")
+        rows = df.select(*[f.name for f in self.schema.fields])
+        if partition_by:
+            # Without it, every task would write a small file to each folder.
+            rows = rows.hint("rebalance", *partition_by)
+        writer = rows.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(staging)
@@ -66,7 +76,7 @@ class BatchLog:
         if not any(st.getPath().getName().startswith("batch_id=") for st in fs.listStatus(p)):
             return empty
         # Hidden staging folders are skipped; batch_id comes from the folder name.
-        df = self.spark.read.parquet(self.root)
+        df = self.spark.read.schema(empty.schema).parquet(self.root)
         df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields],
                        F.col("batch_id").cast("long").alias("batch_id"))
         if before is not None:
@@ -77,8 +87,6 @@ class BatchLog:
     # ---------------------------------------------------------- compaction
 
     def _ids(self) -> list[int]:
-        from carepulse.sources.storage import list_dir_names
-
         return sorted(int(n.split("=", 1)[1]) for n in list_dir_names(self.spark, self.root)
                       if n.startswith("batch_id="))
 
@@ -86,14 +94,13 @@ class BatchLog:
         return f"{self.root}/_snapshots/upto={upto}"
 
     def _snapshots(self) -> list[int]:
-        from carepulse.sources.storage import list_dir_names
-
         return sorted(int(n.split("=", 1)[1]) for n in list_dir_names(self.spark, f"{self.root}/_snapshots")
                       if n.startswith("upto="))
 
     def _read_batches(self, ids: list[int]) -> DataFrame:
         paths = [self._batch_path(i) for i in ids]
-        df = self.spark.read.option("basePath", self.root).parquet(*paths)
+        df = self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())]))
+        df = df.option("basePath", self.root).parquet(*paths)
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields],
                          F.col("batch_id").cast("long").alias("batch_id"))
 
@@ -137,9 +144,11 @@ class BatchLog:
 
 
 def notifications_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Landing notifications (manifest rows), one notification file per micro-batch."""
+    """Landing notifications (manifest rows); a micro-batch takes at most a share of those in the folder."""
+    fs, p = _fs(spark, folder)
+    announced = len(fs.listStatus(p)) if fs.exists(p) else 0
     return (spark.readStream.schema(MANIFEST_SCHEMA)
-            .option("maxFilesPerTrigger", 1)
+            .option("maxFilesPerTrigger", max(1, announced // BACKLOG_BATCHES))
             .option("maxFileAge", "36500d")
             .parquet(folder))
 
@@ -168,5 +177,5 @@ def landing_order() -> list[Column]:
 
 
 def ordered_files(batch: DataFrame) -> list:
-    """The batch's announced files in landing order (a handful of manifest rows)."""
+    """The batch's announced files in landing order (one manifest row each)."""
     return batch.orderBy(*landing_order()).collect()
