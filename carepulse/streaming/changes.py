@@ -1,7 +1,7 @@
 """Current member attributes from a long run of small batches of change notices.
 
 Every batch is committed once to a plain log. On the way the log is compacted:
-whenever ``every`` neighbouring segments of one level have piled up, they are
+whenever ``every`` or more neighbouring segments of one level have piled up, they are
 merged into one segment of the next level, with one row per member. So a notice is
 rewritten only as often as there are levels, and a reader opens few segments
 however long the log grows.
@@ -14,6 +14,7 @@ leave the result unchanged.
 from __future__ import annotations
 
 import uuid
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,10 @@ NOTICES = T.StructType([
 ])
 
 
+# Groups of batches that a backlog is taken in by, unless they would be smaller than a compaction.
+BACKLOG_GROUPS = 8
+
+
 class Segment(NamedTuple):
     """Batches ``first`` to ``last``; level 0 is a single batch of the plain log."""
 
@@ -85,12 +90,21 @@ class ChangeLog:
         self.log.append(batch_id, notices)
 
     def take_in_all(self, changes: DataFrame) -> None:
-        """Take in every batch of a table with a ``batch_id`` that is newer than the last one."""
+        """Take in every batch of a table with a ``batch_id`` that is newer than the last one.
+
+        Neighbouring batches share a read of the table and a write, so a long
+        backlog costs a few passes over its notices. Each is still committed on its
+        own, in order, and the log is compacted between these groups.
+        """
         taken = self.batches()
         newer = changes.where(F.col("batch_id") > taken[-1]) if taken else changes
         # One number for each delivered batch.
-        for row in newer.select("batch_id").distinct().orderBy("batch_id").collect():
-            self.take_in(changes.where(F.col("batch_id") == row["batch_id"]), row["batch_id"])
+        ids = [r["batch_id"] for r in newer.select("batch_id").distinct().orderBy("batch_id").collect()]
+        size = max(self.every, -(-len(ids) // BACKLOG_GROUPS))
+        for i in range(0, len(ids), size):
+            group = ids[i:i + size]
+            self.compact()
+            self.log.append_all(changes.where(F.col("batch_id").between(group[0], group[-1])))
 
     def _plain(self) -> list[Segment]:
         names = list_dir_names(self.spark, self.log.root)
@@ -115,10 +129,11 @@ class ChangeLog:
         return rows.unionByName(self.spark.read.schema(rows.schema).parquet(*merged)) if merged else rows
 
     def compact(self) -> None:
-        """Merge the newest segments while ``every`` neighbours have one level."""
+        """Merge the newest segments of one level while there are at least ``every`` of them."""
         while True:
-            tail = self.segments()[-self.every:]
-            if len(tail) < self.every or len({s.level for s in tail}) > 1:
+            segments = self.segments()
+            tail = list(takewhile(lambda s: s.level == segments[-1].level, reversed(segments)))[::-1]
+            if len(tail) < self.every:
                 return
             name = f"{tail[0].level + 1}-{tail[0].first}-{tail[-1].last}-{uuid.uuid4().hex[:8]}"
             _per_member(self._rows(tail)).write.parquet(f"{self.root}/merged/{name}")

@@ -66,6 +66,17 @@ class BatchLog:
         if not fs.rename(src, dst) and not self.committed(batch_id):
             raise RuntimeError(f"could not commit batch {batch_id} of {self.root}")
 
+    def append_all(self, df: DataFrame) -> None:
+        """Write the rows of many new batches, told apart by ``batch_id``, at once and commit one batch after another."""
+        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        rows = df.select(*self.schema.names, "batch_id").hint("rebalance", "batch_id")
+        rows.write.mode("errorifexists").partitionBy("batch_id").parquet(staging)
+        fs, root = _fs(self.spark, self.root)
+        for batch_id in sorted(int(n[9:]) for n in list_dir_names(self.spark, staging) if n.startswith("batch_id=")):
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{staging}/batch_id={batch_id}")
+            if self.committed(batch_id) or not fs.rename(folder, root):
+                raise RuntimeError(f"could not commit batch {batch_id} of {self.root}")
+
     def read(self, before: int | None = None) -> DataFrame:
         """Committed rows (of batches before ``before``), with their ``batch_id``."""
         empty = self.spark.createDataFrame([], T.StructType(

@@ -8,6 +8,7 @@ import os
 from carepulse import schemas
 from carepulse.sources.feeds import FeedSet
 from carepulse.sources.storage import new_run_dir
+from carepulse.streaming.changes import ChangeLog
 from carepulse.streaming.jobs import CleanVisitsStream
 
 FILES = 24
@@ -30,3 +31,18 @@ def test_visits_of_a_backlog_see_the_members_landed_by_then(spark):
     got = CleanVisitsStream(spark, feeds, f"{root}/notices", f"{root}/job").run()
     assert sorted((r["visit_id"], r["age"], r["load_time"]) for r in got.collect()) == [(i, 29 + i, landed(i)) for i in range(1, FILES, 2)]
     assert 1 < sum(n.isdigit() for n in os.listdir(f"{root}/job/_checkpoint/commits")) < FILES // 2
+
+
+def test_change_batches_share_their_reads(spark):
+    batches = 80
+    rows = [(i, i, str(i % 9), i, "update", "Ulm", "Active", "Low") for i in range(batches)]
+    table = spark.createDataFrame(rows, "notice_id long, batch_id long, member_id string, change_no long, op string, "
+                                        "city string, member_status string, income_bracket string")
+    log = ChangeLog(spark, new_run_dir(spark, "backlog-test"))
+    spark.sparkContext.setJobGroup("backlog", "change batches")
+    log.take_in_all(table)
+    spark.sparkContext.setJobGroup("other", "")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("backlog")) < batches
+    assert log.batches() == list(range(batches)) and any(s.level for s in log.segments())
+    got = log.checked_state().collect()
+    assert len(got) == 9 and all(r["same_as_log"] and r["change_no"] >= batches - 9 for r in got)
