@@ -11,6 +11,8 @@ does that.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,8 @@ DIM_VISITS = (
 DIM_KEYS = {"members": "member_id", "visits": "visit_id", "transactions": "txn_id"}
 DIM_COLUMNS = {"members": DIM_MEMBERS, "visits": DIM_VISITS, "transactions": DIM_TRANSACTIONS}
 LANDING = ("landed_at", "file_id")
+# Runs that a backlog of landing days is taken in by.
+BACKLOG_RUNS = 4
 
 
 def dim_member_rows(members: DataFrame, run_ts=None) -> DataFrame:
@@ -76,14 +80,19 @@ def dim_visit_rows(visits: DataFrame, run_ts=None) -> DataFrame:
     )
 
 
-def run_rows(feeds: FeedSet, feed: str, config: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Every listed file's rows, cleaned with its landing day's run time.
+def run_rows(feeds: FeedSet, feed: str, config: RiskConfig = DEFAULT_CONFIG, days: Sequence = ()) -> DataFrame:
+    """Every listed file's rows, cleaned with its landing day's run time; with ``days``, as in ``rows_of_run``.
 
     Rows of files missing from the manifest belong to no run. Columns are
     the dimension's, plus ``landed_at`` and ``file_id``.
     """
     files = feeds.manifest.where(F.col("feed") == feed).select("file_id", "landed_at")
-    raw = feeds.feed(feed).join(files, "file_id", "inner")
+    raw = feeds.feed(feed)
+    if days:
+        files = rows_of_run(files, *days)
+        # Picked first, so that rows of other runs are not cleaned before they are left out.
+        raw = raw.where(F.col("file_id").isin([r["file_id"] for r in files.select("file_id").collect()]))
+    raw = raw.join(files, "file_id", "inner")
     run_ts = C.end_of_day("landed_at")
     if feed == "members":
         return dim_member_rows(cleaning.clean_member_rows(raw, run_ts, config))
@@ -110,9 +119,18 @@ def run_dates(feeds: FeedSet, feed: str) -> list:
     return [r["d"] for r in days.collect()]
 
 
-def rows_of_run(rows: DataFrame, day) -> DataFrame:
-    """The rows of one daily run."""
-    return rows.where(F.to_date("landed_at") == F.lit(day))
+def backlog_groups(days: list) -> list[list]:
+    """Landing days, ascending, in at most ``BACKLOG_RUNS`` groups of neighbours.
+
+    A run reads what is stored, so one for each day would cost the square of a backlog.
+    """
+    size = max(1, -(-len(days) // BACKLOG_RUNS))
+    return [days[i:i + size] for i in range(0, len(days), size)]
+
+
+def rows_of_run(rows: DataFrame, *days) -> DataFrame:
+    """The rows of one daily run, or of those from the first to the last of ``days``."""
+    return rows.where(F.to_date("landed_at").between(F.lit(days[0]), F.lit(days[-1])))
 
 
 def dim_visits_rebuild(cleaned_visits: DataFrame, run_ts) -> DataFrame:

@@ -5,9 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from carepulse import schemas
+from carepulse.operators import cleaning, dimensions, history
+from carepulse.plans import build
+from carepulse.plans.jobs import append_member_history
+from carepulse.plans.new_files import CleanedFeeds
+from carepulse.plans.runs import apply_runs
 from carepulse.sources.feeds import FeedSet
-from carepulse.sources.storage import new_run_dir
+from carepulse.sources.storage import VersionedDataset, new_run_dir
 from carepulse.streaming.changes import ChangeLog
 from carepulse.streaming.jobs import CleanVisitsStream
 
@@ -46,3 +54,32 @@ def test_change_batches_share_their_reads(spark):
     assert log.batches() == list(range(batches)) and any(s.level for s in log.segments())
     got = log.checked_state().collect()
     assert len(got) == 9 and all(r["same_as_log"] and r["change_no"] >= batches - 9 for r in got)
+
+
+@pytest.fixture(scope="module")
+def daily_files(spark):
+    """A member file and a payment file on each of ``FILES`` days; the member moves every other day."""
+    landed = lambda i: dt.datetime(2025, 3, 1, 6) + dt.timedelta(days=i)
+
+    def table(feed, rows):
+        fields = ", ".join(f"{f.name} string" for f in schemas.raw_schema(feed))
+        return spark.createDataFrame(rows, f"{fields}, file_id bigint")
+
+    members = [("7", "Ann", "30", "F", f"Town {i // 2}", "2020-01-01", "Active", "Low", i) for i in range(FILES)]
+    visits = [("1", "7", "2025-02-01", "Flu", "10", "5", "Clinic", "no", "Paid", 2 * FILES)]
+    payments = [(str(i // 3), "7", "2025-02-01", "Food", str(i), "Cash", "Shop", "no", FILES + i) for i in range(FILES)]
+    files = [(i, "members", landed(i)) for i in range(FILES)] + [(FILES + i, "transactions", landed(i)) for i in range(FILES)]
+    manifest = spark.createDataFrame([*files, (2 * FILES, "visits", landed(0))], "file_id bigint, feed string, landed_at timestamp")
+    return FeedSet(spark, table("members", members), table("visits", visits), table("transactions", payments), manifest)
+
+
+def _same_rows(a, b):
+    return sorted(map(str, a.collect())) == sorted(map(str, b.select(a.columns).collect()))
+
+
+def test_dimension_of_a_backlog_takes_few_merges(spark, daily_files):
+    table = VersionedDataset(spark, new_run_dir(spark, "backlog-test"))
+    assert apply_runs(daily_files, "transactions", table, one_merge=False)
+    assert 1 < table.current_version() <= dimensions.BACKLOG_RUNS
+    whole = build.dim_transactions(daily_files)
+    assert whole.count() == FILES // 3 and _same_rows(whole, table.read())
