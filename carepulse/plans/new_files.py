@@ -1,7 +1,8 @@
 """Keeping the cleaned datasets current by reading new files only.
 
 Each daily run reads the files that landed on its day and adds their rows to the
-cleaned members, visits and transactions. A visit carries its member's demographics:
+cleaned members, visits and transactions. Neighbouring days of a long backlog share a
+run, as each may write stored months anew. A visit carries its member's demographics:
 if these change, the months that hold visits of such members are written anew from
 the stored rows; no file is read again.
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from carepulse.config import DEFAULT_CONFIG, RiskConfig
 from carepulse.functions import casts as C
-from carepulse.operators import cleaning
+from carepulse.operators import cleaning, dimensions
 from carepulse.sources.feeds import FeedSet
 from carepulse.sources.storage import VersionedDataset, list_dir_names, new_run_dir
 
@@ -131,7 +132,7 @@ class CleanedFeeds:
         return {tuple(m) for m in months}
 
     def _run(self, files: dict[str, list[int]]) -> None:
-        """Read the files of one day and commit the datasets that they change."""
+        """Read the files of a run and commit the datasets that they change."""
         parts = {name: self._parts(name) for name in ("members", "visits", "transactions")}
         before = self._read("members", parts["members"])
         after, anew = before, set()
@@ -151,14 +152,15 @@ class CleanedFeeds:
         self.record.publish(done.unionByName(folders).coalesce(1))
 
     def bring_up_to_date(self) -> int:
-        """Run once for each landing day with files not read yet, in order; returns the number of runs."""
+        """Run for the landing days with files not read yet, in order; returns the number of runs."""
         read = self._record().where("dataset = 'files'").select("file_id")
         new = self.feeds.manifest.join(read, "file_id", "left_anti").withColumn("day", F.to_date("landed_at"))
         days = [r["day"] for r in new.select("day").distinct().orderBy("day").collect()]
-        for day in days:
-            files = new.where(F.col("day") == day).groupBy("feed").agg(F.collect_list("file_id").alias("ids")).collect()
+        runs = dimensions.backlog_groups(days)
+        for run in runs:
+            files = new.where(F.col("day").between(run[0], run[-1])).groupBy("feed").agg(F.collect_list("file_id").alias("ids")).collect()
             self._run({r["feed"]: r["ids"] for r in files})
-        return len(days)
+        return len(runs)
 
 
 def clean_new_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -91,3 +91,10 @@ def test_dimension_of_a_backlog_takes_few_merges(spark, daily_files):
     assert 1 < table.current_version() <= dimensions.BACKLOG_RUNS
     whole = build.dim_transactions(daily_files)
     assert whole.count() == FILES // 3 and _same_rows(whole, table.read())
+
+
+def test_new_files_of_a_backlog_take_few_runs(spark, daily_files):
+    cleaned = CleanedFeeds(daily_files, new_run_dir(spark, "backlog-test"))
+    assert 1 < cleaned.bring_up_to_date() <= dimensions.BACKLOG_RUNS
+    assert _same_rows(cleaned.transactions().drop("load_time"), build.cleaned_transactions(daily_files))
+    assert cleaned.visits().select("age", F.to_date("load_time")).collect() == [(30, dt.date(2025, 3, 1))]
