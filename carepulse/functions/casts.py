@@ -20,8 +20,7 @@ ID_PATTERN = r"^\s*([+-]?\d+)(?:\.\d+)?\s*$"
 # Amount text: decimal or exponent notation, or NaN, with outer white space.
 AMOUNT_PATTERN = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|NaN)\s*$"
 # Date text: exactly four-digit year, two-digit month and day.
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
-DATE_FORMAT = "yyyy-MM-dd"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -30,22 +29,19 @@ def _col(c: Column | str) -> Column:
 
 def id_cast(c: Column | str) -> Column:
     """Text to long; anything but an optionally signed integer gives NULL."""
-    c = _col(c)
-    digits = F.regexp_extract(c, ID_PATTERN, 1)
-    return F.when(c.rlike(ID_PATTERN), digits.try_cast("long"))
+    # Without a match the extract is empty, which is no number.
+    return F.regexp_extract(_col(c), ID_PATTERN, 1).try_cast("long")
 
 
 def amount_cast(c: Column | str) -> Column:
     """Text to double; separators, suffixes and other text give NULL."""
-    c = _col(c)
-    number = F.regexp_extract(c, AMOUNT_PATTERN, 1)
-    return F.when(c.rlike(AMOUNT_PATTERN), number.try_cast("double"))
+    return F.regexp_extract(_col(c), AMOUNT_PATTERN, 1).try_cast("double")
 
 
 def date_cast(c: Column | str) -> Column:
     """Text in exactly yyyy-MM-dd form that names a real day, else NULL."""
     c = _col(c)
-    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, DATE_FORMAT))
+    return F.when(c.rlike(DATE_PATTERN), c.try_cast("date"))
 
 
 def truthy_flag(c: Column | str, values: Iterable[str] = DEFAULT_CONFIG.truthy_values) -> Column:

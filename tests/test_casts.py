@@ -79,3 +79,10 @@ def test_weighted_score(spark):
 def test_end_of_day(spark):
     df = spark.createDataFrame([(dt.datetime(2025, 3, 4, 5, 6, 7),)], "t timestamp")
     assert df.select(C.end_of_day("t")).first()[0] == dt.datetime(2025, 3, 4, 23, 59, 59, 999999)
+
+
+def test_a_text_is_matched_once(spark):
+    # Most of the time of cleaning goes into patterns.
+    for cast, pattern in ((C.id_cast, C.ID_PATTERN), (C.amount_cast, C.AMOUNT_PATTERN), (C.date_cast, C.DATE_PATTERN)):
+        plan = spark.createDataFrame([("1",)], "text string").select(cast("text").alias("value"))
+        assert plan._jdf.queryExecution().analyzed().toString().count(pattern) == 1
