@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -13,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carepulse.llm import benchmarks, languages, licences, near_copies, packing, substrings, suffixes
+from tests.llm.conftest import sentence
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 PLAIN = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -96,6 +98,30 @@ def test_near_copies_equal_all_pairs(docs, rows, size, num, den):
     assert {k: (r["n_shingles"], r["component_id"]) for k, r in got.items()} == {k: (len(sets[k]), group[k]) for k in sets}
 
 
+def test_texts_that_share_only_a_passage_stay_where_they_are(spark, monkeypatch):
+    # Made-up texts with three fifths of their words in common, and one near copy.
+    rng = random.Random(3)
+    passage = sentence(rng, 150)
+    texts = [f"{passage} {sentence(rng, 100)}" for _ in range(12)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[4] + " end"])), "doc_id long, text string")
+    sent, links = set(), near_copies._links
+
+    def watched(docs, tiles, how):
+        sent.update(r["doc_id"] for r in tiles.collect())
+        return links(docs, tiles, how)
+
+    monkeypatch.setattr(near_copies, "_links", watched)
+    got = by_id(near_copies.near_copy_groups(docs, near_copies.Similarity(5, 80, 100)))
+    assert {k: r["component_id"] for k, r in got.items()} == {k: 4 if k == 12 else k for k in range(13)}
+    assert sent == {4, 12}
+
+
+def test_folded_sketches_are_those_of_fewer_bits():
+    shingles = np.random.default_rng(1).integers(0, 1 << 63, 3000).astype(np.uint64)
+    for size in (64, 128, 512):
+        assert (near_copies._folded(near_copies._sketch(shingles), size) == near_copies._bitmap(shingles, 8 * size)).all()
+
+
 def test_empty_tables_give_empty_results(no_docs):
     assert near_copies.near_copy_groups(no_docs, near_copies.Similarity(3, 90, 100)).count() == 0
     assert substrings.remove_repeated_words(no_docs).count() == 0
