@@ -188,30 +188,30 @@ class CleanVisitsStream(LandingJob):
     def out(self) -> BatchLog:
         return self.log("visits", VISIT_OUT)
 
-    def _known_members(self, seq: int, visits: DataFrame) -> DataFrame:
-        """For each member and landing time among ``visits``, the member as known by then."""
+    def _member_versions(self, seq: int) -> DataFrame:
+        """What was known of each member in the batch, from landing time ``since`` (null: from its start) until ``until``."""
         order = ("landed_at", "file_id", *cleaning.MEMBER_OUTPUT)
         row = F.struct(*order).alias("row")
         # What earlier batches brought is known to every file of this one.
         before = (self.members().read_reduced(seq, latest_member_rows, self.compact_every)
-                  .select("member_id", F.lit(None).cast("timestamp").alias("at"), row))
+                  .select("member_id", F.lit(None).cast("timestamp").alias("since"), row))
         new = self.members().read().where((F.col("batch_id") == seq) & F.col("member_id").isNotNull())
-        new = new.select("member_id", F.col("landed_at").alias("at"), row).groupBy("member_id", "at").agg(F.max("row").alias("row"))
-        asked = visits.select("member_id", F.col("landed_at").alias("at")).distinct()
-        versions = before.unionByName(new).withColumn("asked", F.lit(False))
-        both = versions.unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True)
-        # Rows of one landing time see each other, so a member file counts for visits that landed with it.
-        known = both.withColumn("row", F.max("row").over(Window.partitionBy("member_id").orderBy("at")))
-        return known.where("asked").select("member_id", F.col("at").alias("landed_at"),
-                                           *[f"row.{c}" for c in ("age", "gender", "income_bracket")])
+        new = new.select("member_id", F.col("landed_at").alias("since"), row).groupBy("member_id", "since").agg(F.max("row").alias("row"))
+        in_time = Window.partitionBy("member_id").orderBy("since")
+        known = before.unionByName(new).select("member_id", "since", F.lead("since").over(in_time).alias("until"),
+                                               F.max("row").over(in_time).alias("row"))
+        return known.select("member_id", "since", "until", *[f"row.{c}" for c in ("age", "gender", "income_bracket")])
 
     def handle_files(self, seq, files):
         if of_feed(files, "members"):
             self.members().append(seq, self.clean_members(files))
         if of_feed(files, "visits") and not self.out().committed(seq):
-            visits = self.clean_visits(files)
-            known = self._known_members(seq, visits)
-            self.out().append(seq, cleaning.enrich_visits(visits, known, ("member_id", "landed_at")), ("year", "month"))
+            visits, known = self.clean_visits(files), written(self._member_versions(seq), "member_versions")
+            # A member file counts for visits that landed with it or later, so each visit meets one version at most.
+            landed = ((known["since"].isNull() | (known["since"] <= visits["landed_at"]))
+                      & (known["until"].isNull() | (visits["landed_at"] < known["until"])))
+            enriched = visits.join(known, (visits["member_id"] == known["member_id"]) & landed, "left").drop(known["member_id"])
+            self.out().append(seq, enriched, ("year", "month"))
 
     def result(self):
         return self.out().read().select(*cleaning.VISIT_OUTPUT)
