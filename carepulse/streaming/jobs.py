@@ -304,23 +304,23 @@ class DailySpendStream(LandingJob):
     def marks(self) -> BatchLog:
         return self.log("file_marks", FILE_MARKS)
 
-    def _per_day(self, feed: str, files: list[Row]) -> DataFrame:
-        """Rows by file, whether cleaning keeps them, and payment date (null unless the amount counts)."""
-        kept, day = F.lit(True), F.lit(None).cast("date")
+    def _typed(self, feed: str, files: list[Row]) -> DataFrame:
+        """Rows by file and whether cleaning keeps them; payments also with member, date and amount (date null unless the amount counts)."""
+        kept, member, day, amount = F.lit(True), F.lit(None).cast("long"), F.lit(None).cast("date"), F.lit(None).cast("double")
         if feed != "members":
             date = C.date_cast("date" if feed == "visits" else "txn_date")
             kept = C.id_cast("member_id").isNotNull() & date.isNotNull()
         if feed == "transactions":
-            amount = C.amount_cast("amount")
+            member, amount = C.id_cast("member_id"), C.amount_cast("amount")
             day = F.when(kept & amount.isNotNull() & ~F.isnan(amount), date)
-        rows = self.raw_rows(feed, files).select("file_id", kept.alias("kept"), day.alias("day"))
-        return rows.groupBy("file_id", "kept", "day").agg(F.count(F.lit(1)).alias("rows"))
+        return self.raw_rows(feed, files).select("file_id", kept.alias("kept"), member.alias("member_id"), day.alias("day"), amount.alias("amount"))
 
     def handle_files(self, seq, files):
         if self.marks().committed(seq):
             return
-        per_day = written(reduce(DataFrame.unionByName, [self._per_day(feed, files) for feed in sorted({f["feed"] for f in files})]),
-                          "rows_per_day")
+        # The files are read and typed once, for their counts and for the spend.
+        rows = written(reduce(DataFrame.unionByName, [self._typed(feed, files) for feed in sorted({f["feed"] for f in files})]), "typed_rows")
+        per_day = written(rows.groupBy("file_id", "kept", "day").agg(F.count(F.lit(1)).alias("rows")), "rows_per_day")
         counts = {r["file_id"]: r for r in per_day.groupBy("file_id").agg(
             F.sum("rows").alias("raw"), F.sum(F.when(F.col("kept"), F.col("rows")).otherwise(0)).alias("kept"),
             F.max("day").alias("max_date")).collect()}
@@ -334,8 +334,8 @@ class DailySpendStream(LandingJob):
         late = {r["file_id"]: r["late"] for r in per_day.join(cutoffs, "file_id").where(F.col("day") < F.col("cutoff"))
                 .groupBy("file_id").agg(F.sum("rows").alias("late")).collect()}
         if payments:
-            rows = self.clean_txns(files).where(F.col("amount").isNotNull() & ~F.isnan("amount")).join(cutoffs, "file_id")
-            kept = rows.where(F.col("cutoff").isNull() | (F.col("txn_date") >= F.col("cutoff"))).groupBy("member_id", "txn_date").agg(
+            counted = rows.where(F.col("day").isNotNull()).join(cutoffs, "file_id").withColumnRenamed("day", "txn_date")
+            kept = counted.where(F.col("cutoff").isNull() | (F.col("txn_date") >= F.col("cutoff"))).groupBy("member_id", "txn_date").agg(
                 F.sum("amount").alias("spend"), F.count(F.lit(1)).alias("txn_count"))
             self.spend().append(seq, kept)
         none = Row(max_date=None, raw=0, kept=0)

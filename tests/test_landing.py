@@ -8,7 +8,7 @@ from pyspark.sql import Row
 
 from carepulse import schemas
 from carepulse.sources.feeds import FeedSet
-from carepulse.streaming.jobs import CleanVisitsStream
+from carepulse.streaming.jobs import CleanVisitsStream, DailySpendStream
 from carepulse.streaming.landing import BACKLOG_BATCHES, ordered_files, run_landing_stream
 
 DAY = dt.datetime(2025, 3, 1)
@@ -56,3 +56,15 @@ def test_visits_are_read_once_and_meet_the_member_known_when_they_landed(spark,
     assert read.value == len(visits)
     got = {(r["member_id"], (r["load_time"] - DAY).seconds // 3600): r["age"] for r in job.result().collect()}
     assert got == {(1, 0): None, (1, 2): 30, (1, 3): 31, (1, 4): 31, (2, 0): None, (2, 2): None, (2, 3): None, (2, 4): None}
+
+
+def test_payments_are_read_once_for_spend_and_metrics(spark, tmp_path):
+    payments = [("1", "5", "2025-02-20", "Food", "10.50", "Card", "Shop", "0", 31), ("2", "5", "2025-02-01", "Food", "4", "Card", "Shop", "0", 32),
+                ("3", "5", "2025-02-20", "Food", "2", "Card", "Shop", "0", 32), ("4", None, "2025-02-20", "Food", "1", "Card", "Shop", "0", 32)]
+    feed, read = counted_feed(spark, "transactions", payments)
+    job = DailySpendStream(spark, FeedSet(spark, None, None, feed, None), "", str(tmp_path))
+    job.handle_files(0, [landed(31, "transactions", 0), landed(32, "transactions", 1)])
+    assert read.value == len(payments)
+    assert [tuple(r) for r in job.result().collect()] == [(5, dt.date(2025, 2, 20), 12.5, 2)]
+    metrics = {r["file_id"]: (r["raw_rows"], r["kept_rows"], r["late_rows"]) for r in job.file_metrics().collect()}
+    assert metrics == {31: (1, 1, 0), 32: (3, 2, 1)}
