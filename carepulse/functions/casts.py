@@ -29,13 +29,19 @@ def _col(c: Column | str) -> Column:
 
 def id_cast(c: Column | str) -> Column:
     """Text to long; anything but an optionally signed integer gives NULL."""
+    c = _col(c)
+    # Nearly every identifier is a number in its usual form, which needs no pattern.
+    plain = c.try_cast("long")
     # Without a match the extract is empty, which is no number.
-    return F.regexp_extract(_col(c), ID_PATTERN, 1).try_cast("long")
+    return F.when(plain.cast("string") == c, plain).otherwise(F.regexp_extract(c, ID_PATTERN, 1).try_cast("long"))
 
 
 def amount_cast(c: Column | str) -> Column:
     """Text to double; separators, suffixes and other text give NULL."""
-    return F.regexp_extract(_col(c), AMOUNT_PATTERN, 1).try_cast("double")
+    c = _col(c)
+    # Digits with at most one point need no pattern.
+    plain = F.btrim(c, F.lit("0123456789")).isin("", ".")
+    return F.when(plain, c).otherwise(F.regexp_extract(c, AMOUNT_PATTERN, 1)).try_cast("double")
 
 
 def date_cast(c: Column | str) -> Column:
