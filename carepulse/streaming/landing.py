@@ -29,8 +29,8 @@ from carepulse.schemas import MANIFEST_SCHEMA
 from carepulse.sources.storage import _fs, list_dir_names, path_exists
 
 
-# Micro-batches for the files that wait when a job starts. Each reads the feeds and the job's state once.
-BACKLOG_BATCHES = 2
+# Full micro-batches for the files that wait when a job starts.
+BACKLOG_BATCHES = 4
 
 
 class BatchLog:
@@ -159,7 +159,7 @@ def notifications_stream(spark: SparkSession, folder: str) -> DataFrame:
     fs, p = _fs(spark, folder)
     announced = len(fs.listStatus(p)) if fs.exists(p) else 0
     return (spark.readStream.schema(MANIFEST_SCHEMA)
-            .option("maxFilesPerTrigger", max(1, -(-announced // BACKLOG_BATCHES)))
+            .option("maxFilesPerTrigger", max(1, announced // BACKLOG_BATCHES))
             .option("maxFileAge", "36500d")
             .parquet(folder))
 

@@ -31,7 +31,7 @@ def counted_feed(spark, feed: str, rows: list[tuple]):
 
 
 def test_backlog_takes_few_batches(spark, tmp_path):
-    for i in range(5):
+    for i in range(8):
         notice = [(i, "visits", f"visits/{i}.csv", DAY.date(), DAY + dt.timedelta(hours=i), "")]
         spark.createDataFrame(notice, schemas.MANIFEST_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/parts/{i}")
         (tmp_path / "notices").mkdir(exist_ok=True)
@@ -41,7 +41,7 @@ def test_backlog_takes_few_batches(spark, tmp_path):
     run_landing_stream(spark, f"{tmp_path}/notices", f"{tmp_path}/checkpoint",
                        lambda batch, _: batches.append([f["file_id"] for f in ordered_files(batch)]), "backlog")
     assert len(batches) <= BACKLOG_BATCHES
-    assert sorted(sum(batches, [])) == [0, 1, 2, 3, 4]
+    assert sorted(sum(batches, [])) == list(range(8))
 
 
 def test_visits_are_read_once_and_meet_the_member_known_when_they_landed(spark, tmp_path):
